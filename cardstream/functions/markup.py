@@ -10,17 +10,12 @@ never sits on the transaction path.
 
 from __future__ import annotations
 
-import sys
 from html.parser import HTMLParser
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark import cloudpickle
-
-# Ship this module's code with the UDFs, so workers need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RAW_QUOTE = T.StructType([
     T.StructField("code", T.StringType(), True),

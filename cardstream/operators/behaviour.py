@@ -17,7 +17,7 @@ ORDER = ["transaction_datetime", "partition", "offset"]
 BURST_SIZE = 5
 BURST_SECONDS = 600
 HOP_SECONDS = 3600
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 
 
 def _epoch(ts: str) -> Column:
@@ -61,13 +61,21 @@ def state_hops(df: DataFrame, seconds: int = HOP_SECONDS) -> DataFrame:
                     F.floor(apart / 60).cast("long").alias("minutes_apart"))
 
 
-def sessions(df: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions per card: a gap of ``gap`` or more starts a new one.
+def sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions per card: a gap of ``gap_seconds`` or more starts a new one.
 
-    Uses Spark's session windows, which merge each card's sorted events
-    without materialising pairs.
+    A session number is the running count of session starts in each card's
+    time order; grouping by it reuses the window's partitioning by card, so
+    no second shuffle runs.
     """
-    g = df.groupBy(*CARD, F.session_window("transaction_datetime", gap).alias("s")).agg(
+    w = Window.partitionBy(*CARD).orderBy(*ORDER)
+    prev = F.lag("transaction_datetime").over(w)
+    starts = df.withColumn(
+        "_start", (prev.isNull() | ((_epoch("transaction_datetime") - F.unix_micros(prev))
+                                    >= gap_seconds * 1_000_000)).cast("int"))
+    numbered = starts.withColumn("_sid", F.sum("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    g = numbered.groupBy(*CARD, "_sid").agg(
         F.min("transaction_datetime").alias("session_start"),
         F.max("transaction_datetime").alias("session_end"),
         F.count(F.lit(1)).alias("n_txn"),

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardstream.plans import inputs
 from cardstream.schemas import ENRICHED_SCHEMA
 from cardstream.session import new_run_dir, use_utc
-from cardstream.streaming import consumer, monitors, sinks
+from cardstream.sources.tables import stream_table, table_path
+from cardstream.streaming import behaviour, consumer, keyed, monitors, producer, refresh, sinks
 from cardstream.streaming.sources import topic_table
 
 
@@ -112,3 +113,66 @@ def event_time_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, "event_time_stats_watermark",
                   lambda run: monitors.event_time_stats(_enriched_topic(spark, data_dir, keep=())),
                   "update", key=["window_start", "User"])
+
+
+def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replays and retries dropped as messages arrive, with identities kept
+    for at least a day of message time."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_dedupe_messages")
+    keyed.start_dedupe(topic_table(spark, data_dir), f"{run}/out", f"{run}/state",
+                       f"{run}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
+
+
+def upsert_enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched transactions merged insert-only into a keyed table, so that
+    replays and reruns never add a second row for one sent transaction."""
+    use_utc(spark)
+    run = new_run_dir(spark, "upsert_enriched_transactions")
+    keyed.start_upsert(topic_table(spark, data_dir), f"{run}/table", f"{run}/checkpoint",
+                       inputs.rate_timeline(spark, data_dir), available_now=True).awaitTermination()
+    return keyed.read_upserted(spark, f"{run}/table")
+
+
+def stream_rate_refresh_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrichment that rebuilds the rate timeline for every micro-batch from
+    the rate tables as they are when the batch starts."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_rate_refresh_enrich")
+    refresh.start_refresh(topic_table(spark, data_dir), f"{run}/out", f"{run}/checkpoint",
+                          table_path(data_dir, "rate_xml_fetches"),
+                          table_path(data_dir, "rate_html_pages"),
+                          available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/out").drop("batch_id")
+
+
+def stream_publish_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer as a stream over landed lines: each landed file's lines
+    published once as keyed messages."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_publish_csv_files")
+    lines = stream_table(spark, data_dir, "card_txn_rows")
+    producer.start_publish(lines, f"{run}/topic", f"{run}/checkpoint",
+                           available_now=True).awaitTermination()
+    return spark.read.parquet(f"{run}/topic").drop("batch_id")
+
+
+def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card sessions in the stream with a one-hour watermark."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_session_windows")
+    rows = _enriched_topic(spark, data_dir)
+    sinks.start_batches(behaviour.session_updates(rows), f"{run}/out", f"{run}/checkpoint",
+                        "update", available_now=True).awaitTermination()
+    return behaviour.final_sessions(spark.read.parquet(f"{run}/out"))
+
+
+def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for cards reaching five uses within ten minutes, in the stream."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_velocity_alerts")
+    rows = _enriched_topic(spark, data_dir)
+    sinks.start_batches(behaviour.velocity_updates(rows), f"{run}/out", f"{run}/checkpoint",
+                        "update", available_now=True).awaitTermination()
+    return behaviour.final_velocity(spark.read.parquet(f"{run}/out"))
