@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cardstream.operators.decode import decode_messages, is_object
 from cardstream.operators.dedupe import identity_columns
 from cardstream.operators.enrich import enrich
+from cardstream.operators.keyed_paths import exists
 
 DEDUPE_RETENTION = dt.timedelta(hours=24)
 
@@ -43,18 +44,11 @@ def first_deliveries(batch: DataFrame) -> DataFrame:
         "_ident", "_f.timestamp", "_f.partition", "_f.offset", "_f.key", "_f.value")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def earlier_identities(spark: SparkSession, path: str, batch_id: int,
                        since: dt.datetime | None = None) -> DataFrame | None:
     """Identities written by batches before ``batch_id`` (optionally only
     those seen at or after ``since``)."""
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     s = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     if since is not None:
