@@ -39,17 +39,19 @@ def is_object(value: Column) -> Column:
     """True when the value is a UTF-8 JSON object (of any keys)."""
     text = value_text(value)
     return (value.isNotNull() & text.rlike(_OBJECT_START)
-            & F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull())
+            & F.json_object_keys(text).isNotNull())
 
 
 def decode_fields(value: Column) -> Column:
-    """The seventeen raw fields as a struct; all null unless a JSON object.
+    """The seventeen raw fields as a struct; all fields null unless the value
+    is a JSON object.
 
     Keys match exactly and case-sensitively, unknown keys are ignored and
-    JSON numbers keep their text (``7`` reads as ``'7'``).
+    JSON numbers keep their text (``7`` reads as ``'7'``).  With an
+    all-string schema no field can fail conversion, so a malformed text, an
+    array or a scalar yields only null fields: one parse per message.
     """
-    parsed = F.from_json(value_text(value), RAW_SCHEMA)
-    return F.when(is_object(value), parsed)
+    return F.from_json(value_text(value), RAW_SCHEMA)
 
 
 def decode_messages(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

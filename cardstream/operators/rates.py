@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from cardstream.functions.markup import parse_html_page, parse_xml_sheet
 from cardstream.functions.values import DEFAULT_RATE, clean_rate
 
+# Raise when the rules that turn rate documents into the timeline change, so
+# that timelines stored by an earlier version are rebuilt.
+RULES_VERSION = 1
 RATE_LIFETIME_SECONDS = 3600
 # Above this many timeline rows the rate table is joined by shuffle, not
 # broadcast.  The timeline has at most one row per fetch attempt (about one
@@ -36,13 +39,22 @@ def _numbers(df: DataFrame) -> DataFrame:
     })
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread rate documents over every core before parsing them.  Rate
+    tables hold one row per fetch attempt (about one an hour), so this
+    shuffle is always small, while a table landed as one file would
+    otherwise be parsed by a single task."""
+    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def parse_xml_fetches(fetches: DataFrame) -> DataFrame:
     """Per fetch: ``xml_ok`` (2xx status and a well-formed body) and the
     parsed quote array.  Only the columns needed are read."""
     ok_status = F.col("http_status").between(200, 299)
     parsed = parse_xml_sheet(F.when(ok_status, F.col("body")))
-    return (fetches.select("fetch_id", "fetched_at", "http_status",
-                           parsed.alias("_x"))
+    return (_spread(fetches.select("fetch_id", "fetched_at", "http_status", "body"))
+            .select("fetch_id", "fetched_at", "http_status",
+                    parsed.alias("_x"))
             .select("fetch_id", "fetched_at", "http_status",
                     F.coalesce(F.col("_x.well_formed"), F.lit(False)).alias("xml_ok"),
                     F.col("_x.quotes").alias("xml_quotes")))
@@ -51,7 +63,8 @@ def parse_xml_fetches(fetches: DataFrame) -> DataFrame:
 def parse_html_pages(pages: DataFrame) -> DataFrame:
     """Per page: ``html_ok`` (a table body was found) and its quote array."""
     parsed = parse_html_page(F.col("html"))
-    return (pages.select("fetch_id", "rendered_at", parsed.alias("_h"))
+    return (_spread(pages.select("fetch_id", "rendered_at", "html"))
+            .select("fetch_id", "rendered_at", parsed.alias("_h"))
             .select("fetch_id", "rendered_at",
                     F.coalesce(F.col("_h.has_tbody"), F.lit(False)).alias("html_ok"),
                     F.col("_h.quotes").alias("html_quotes")))

@@ -3,18 +3,31 @@ timeline and the enriched transactions."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstream.operators import rates
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
+from cardstream.operators.keyed_paths import exists
 from cardstream.session import shared_root, use_utc
-from cardstream.sources.tables import read_table
+from cardstream.sources.tables import read_table, table_path
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread an input landed as fewer files than cores over every core
+    before CPU-heavy decoding.  A table of many files (any real topic
+    capture) is left as the scan splits it, with no shuffle."""
+    cores = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "txn_messages")
+    return spread(spark, read_table(spark, data_dir, "txn_messages"))
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +68,39 @@ def rate_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"choice": choice, "quotes": quotes, "usd": usd, "timeline": timeline}
 
 
+def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A tag that changes whenever any of the input files changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        for st in p.getFileSystem(conf).listStatus(p):
+            parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    parts.append(f"rules:{rates.RULES_VERSION}")
+    return hashlib.sha1("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]
+
+
 def rate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    choice = snapshot_choice(spark, data_dir)
-    usd = rates.usd_quote(choice, rates.snapshot_quotes(choice))
-    return materialize(spark, rates.usd_rate_timeline(usd))
+    """The USD rate timeline of the folder's rate tables.
+
+    Built once per version of the rate tables and kept as a parquet table
+    in the shared folder, keyed by a fingerprint of the input files, so
+    every job converting amounts reads a small finished table instead of
+    parsing the rate documents again.
+    """
+    use_utc(spark)
+    tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
+                               table_path(data_dir, "rate_html_pages")])
+    path = f"{shared_root(spark)}/rate_timeline/{tag}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        choice = snapshot_choice(spark, data_dir).persist()
+        try:
+            usd = rates.usd_quote(choice, rates.snapshot_quotes(choice))
+            rates.usd_rate_timeline(usd).coalesce(1).write.mode("overwrite").parquet(path)
+        finally:
+            choice.unpersist()
+    return spark.read.parquet(path)
 
 
 def enriched(spark: SparkSession, data_dir: str, keep_match: bool = False,
