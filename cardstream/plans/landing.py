@@ -13,7 +13,7 @@ from cardstream.operators.decode import encode_key
 from cardstream.operators.enrich import drop_errors
 from cardstream.operators.numbering import dense_sequence
 from cardstream.operators.rates import attach_rate
-from cardstream.plans import inputs
+from cardstream.plans import inputs, reference_sql
 from cardstream.schemas import CSV_CELLS, CSV_TO_FIELD
 from cardstream.session import use_utc
 from cardstream.sources.tables import read_table
@@ -99,3 +99,37 @@ def enrich_lines(rows: DataFrame, timeline: DataFrame) -> DataFrame:
 def enrich_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch backfill of landed lines at event-time rates."""
     return enrich_lines(lines(spark, data_dir), inputs.rate_timeline(spark, data_dir))
+
+
+# DuckDB reference SQL for the jobs above.
+
+_CELLS = ", ".join(CSV_CELLS)
+
+RECORD_NUMBERING_SQL = """
+SELECT src_file, line_no,
+       row_number() OVER (ORDER BY src_file, line_no) - 1 AS seq,
+       row_number() OVER (PARTITION BY src_file ORDER BY line_no) - 1 AS file_seq
+FROM card_txn_rows
+"""
+
+DEDUPE_CSV_LINES_SQL = f"""
+SELECT f.s AS src_file, f.l AS line_no, "user", amount, n_copies
+FROM (SELECT arg_min({{'s': src_file, 'l': line_no}}, {{'s': src_file, 'l': line_no}}) AS f,
+             "user", amount, count(*) AS n_copies
+      FROM card_txn_rows GROUP BY {_CELLS})
+"""
+
+VALIDATE_CSV_ROWS_SQL = f"""
+WITH r AS (
+  SELECT src_file, line_no, list_sort(list_distinct(list_filter([
+    CASE WHEN "user" = 'User' AND card = 'Card' THEN 'header_as_data' END,
+    CASE WHEN mcc IS NULL OR errors IS NULL OR is_fraud IS NULL THEN 'short_row' END,
+    CASE WHEN "user" IS NULL OR "user" = '' THEN 'empty_user' END,
+    CASE WHEN ({reference_sql.usd_sql('amount')}) IS NULL THEN 'bad_amount' END,
+    CASE WHEN ({reference_sql.event_time_sql('"year"', 'month', '"day"', '"time"')}) IS NULL
+         THEN 'bad_datetime' END,
+    CASE WHEN is_fraud IS NULL OR is_fraud NOT IN ('Yes', 'No') THEN 'bad_fraud_label' END
+  ], lambda x: x IS NOT NULL))) AS reasons
+  FROM card_txn_rows)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

@@ -1,0 +1,47 @@
+import pytest
+
+from cardstream.plans import landing, messages, streams
+from tests.duck import same_rows
+
+CASES = [
+    ("decode_messages", messages.DECODE_MESSAGES_SQL),
+    ("quarantine_bad_messages", messages.QUARANTINE_BAD_MESSAGES_SQL),
+    ("key_skew_report", messages.KEY_SKEW_REPORT_SQL),
+    ("create_time_regressions", messages.CREATE_TIME_REGRESSIONS_SQL),
+    ("error_reason_breakdown", messages.ERROR_REASON_BREAKDOWN_SQL),
+    ("amount_rejects", messages.AMOUNT_REJECTS_SQL),
+    ("event_time_rejects", messages.EVENT_TIME_REJECTS_SQL),
+    ("dedupe_replayed_messages", messages.DEDUPE_REPLAYED_MESSAGES_SQL),
+    ("duplicate_message_report", messages.DUPLICATE_MESSAGE_REPORT_SQL),
+    ("message_key_consistency", messages.MESSAGE_KEY_CONSISTENCY_SQL),
+]
+
+LANDING = [
+    ("record_numbering", landing.RECORD_NUMBERING_SQL),
+    ("dedupe_csv_lines", landing.DEDUPE_CSV_LINES_SQL),
+    ("validate_csv_rows", landing.VALIDATE_CSV_ROWS_SQL),
+]
+
+STREAMS = [
+    ("stream_throughput_per_minute", messages.THROUGHPUT_PER_MINUTE_SQL),
+    ("stream_error_quarantine", messages.ERROR_QUARANTINE_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    same_rows(getattr(messages, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("name,sql", LANDING, ids=[c[0] for c in LANDING])
+def test_landing_job_matches_reference_sql(spark, request, which, name, sql):
+    data_dir = request.getfixturevalue(which)
+    same_rows(getattr(landing, name)(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("name,sql", STREAMS, ids=[c[0] for c in STREAMS])
+def test_stream_job_matches_reference_sql(spark, odd, name, sql):
+    same_rows(getattr(streams, name)(spark, odd), odd, sql)
