@@ -7,9 +7,11 @@ orders a card's rows by (transaction_datetime, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardstream.operators import ordered
+
 c = F.col
 CARD = ["User", "Card"]
 ORDER = ["transaction_datetime", "partition", "offset"]
@@ -24,58 +26,64 @@ def _epoch(ts: str) -> Column:
     return F.unix_micros(c(ts))
 
 
+def _blocked(df: DataFrame) -> DataFrame:
+    return df.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime"))
+
+
 def running_balance(df: DataFrame) -> DataFrame:
-    """Running USD spend per card; null amounts count as 0, refunds reduce it."""
-    w = Window.partitionBy(*CARD).orderBy(*ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select("partition", "offset", "User", "Card", "transaction_datetime",
-                     F.row_number().over(w).cast("long").alias("seq"),
-                     F.sum(F.coalesce(c("Amount_USD"), F.lit(0.0))).over(running)
-                     .alias("running_usd"))
+    """Running USD spend per card; null amounts count as 0, refunds reduce it.
+
+    Computed per (card, hour) with the card's earlier hours carried in, so a
+    busy card is spread over many tasks.
+    """
+    b = _blocked(df)
+    b = ordered.running(b, CARD, ORDER, F.lit(1), "seq", how="count")
+    b = ordered.running(b, CARD, ORDER, F.coalesce(c("Amount_USD"), F.lit(0.0)), "running_usd")
+    return b.select("partition", "offset", "User", "Card", "transaction_datetime",
+                    c("seq").cast("long").alias("seq"), "running_usd")
 
 
 def velocity(df: DataFrame, size: int = BURST_SIZE, seconds: int = BURST_SECONDS) -> DataFrame:
     """Rows that complete a burst: ``size`` or more uses of the card within
     the ``seconds`` up to and including the row's time (equal times count)."""
-    w = (Window.partitionBy(*CARD).orderBy(_epoch("transaction_datetime"))
-         .rangeBetween(-seconds * 1_000_000, 0))
-    r = df.select("partition", "offset", "User", "Card", "transaction_datetime",
-                  F.count(F.lit(1)).over(w).alias("n_in_window"))
+    r = ordered.lookback_count(
+        df.select("partition", "offset", "User", "Card", "transaction_datetime"),
+        CARD, "transaction_datetime", seconds * 1_000_000, "n_in_window")
     return r.where(c("n_in_window") >= size)
 
 
 def state_hops(df: DataFrame, seconds: int = HOP_SECONDS) -> DataFrame:
     """Consecutive uses of a card in different states less than an hour apart."""
-    w = Window.partitionBy(*CARD).orderBy(*ORDER)
-    r = df.select("User", "Card", "partition", "offset", "merchant_state", "transaction_datetime",
-                  F.lag("partition").over(w).alias("prev_partition"),
-                  F.lag("offset").over(w).alias("prev_offset"),
-                  F.lag("merchant_state").over(w).alias("prev_state"),
-                  F.lag("transaction_datetime").over(w).alias("_prev_ts"))
-    apart = (_epoch("transaction_datetime") - _epoch("_prev_ts")) / 1_000_000
-    r = r.where(c("prev_offset").isNotNull() & (c("prev_state") != c("merchant_state"))
+    b = _blocked(df.select("User", "Card", "partition", "offset", "merchant_state",
+                           "transaction_datetime"))
+    r = ordered.previous(b, CARD, ORDER, ["partition", "offset", "merchant_state",
+                                          "transaction_datetime"])
+    apart = (_epoch("transaction_datetime") - F.unix_micros(c("_prev.transaction_datetime"))) / 1_000_000
+    r = r.where(c("_prev").isNotNull() & (c("_prev.merchant_state") != c("merchant_state"))
                 & (apart < seconds))
-    return r.select("User", "Card", "prev_partition", "prev_offset",
+    return r.select("User", "Card", c("_prev.partition").alias("prev_partition"),
+                    c("_prev.offset").alias("prev_offset"),
                     c("partition").alias("next_partition"), c("offset").alias("next_offset"),
-                    "prev_state", c("merchant_state").alias("next_state"),
+                    c("_prev.merchant_state").alias("prev_state"),
+                    c("merchant_state").alias("next_state"),
                     F.floor(apart / 60).cast("long").alias("minutes_apart"))
 
 
 def sessions(df: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions per card: a gap of ``gap_seconds`` or more starts a new one.
 
-    A session number is the running count of session starts in each card's
-    time order; grouping by it reuses the window's partitioning by card, so
-    no second shuffle runs.
+    A row starts a session when its card's previous row is that far back; the
+    session number is the running count of starts.  Both are computed per
+    (card, hour) with earlier hours carried in, then sessions are plain
+    aggregates (combined map-side, however long a session runs).
     """
-    w = Window.partitionBy(*CARD).orderBy(*ORDER)
-    prev = F.lag("transaction_datetime").over(w)
-    starts = df.withColumn(
-        "_start", (prev.isNull() | ((_epoch("transaction_datetime") - F.unix_micros(prev))
-                                    >= gap_seconds * 1_000_000)).cast("int"))
-    numbered = starts.withColumn("_sid", F.sum("_start").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    g = numbered.groupBy(*CARD, "_sid").agg(
+    b = _blocked(df)
+    b = ordered.previous(b, CARD, ORDER, ["transaction_datetime"])
+    prev = F.unix_micros(c("_prev.transaction_datetime"))
+    start = (c("_prev").isNull() | ((_epoch("transaction_datetime") - prev)
+                                    >= gap_seconds * 1_000_000)).cast("long")
+    b = ordered.running(b.withColumn("_start", start), CARD, ORDER, c("_start"), "_sid")
+    g = b.groupBy(*CARD, "_sid").agg(
         F.min("transaction_datetime").alias("session_start"),
         F.max("transaction_datetime").alias("session_end"),
         F.count(F.lit(1)).alias("n_txn"),

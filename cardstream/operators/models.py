@@ -14,9 +14,11 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardstream.operators import ordered
+
 c = F.col
 SPLIT_DATE = "2024-04-01"
 CATEGORICAL = ["use_chip", "MCC", "merchant_state"]
@@ -29,11 +31,15 @@ US_STATE_CODE = r"^[A-Z]{2}$"
 def features(rows: DataFrame) -> DataFrame:
     """Model inputs for labelled or unlabelled enriched rows."""
     amount = c("Amount_USD")
-    w = Window.partitionBy("User").orderBy("transaction_datetime", "partition", "offset")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_ts = F.lag("transaction_datetime").over(w)
-    prev_state = F.lag("merchant_state").over(w)
-    df = rows.withColumns({
+    key, order = ["User"], ["transaction_datetime", "partition", "offset"]
+    h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime"))
+    h = ordered.previous(h, key, order, ["transaction_datetime", "merchant_state"])
+    h = ordered.running(h, key, order, F.lit(1), "_n_before", how="count", inclusive=False)
+    h = ordered.running(h, key, order, amount, "_sum_before", inclusive=False)
+    h = ordered.running(h, key, order, amount, "_amt_before", how="count", inclusive=False)
+    prev_ts = c("_prev.transaction_datetime")
+    prev_state = c("_prev.merchant_state")
+    df = h.withColumns({
         "amount": F.coalesce(amount, F.lit(0.0)),
         "log_amount": F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))),
         "is_refund": (F.coalesce(amount, F.lit(0.0)) < 0).cast("double"),
@@ -43,8 +49,8 @@ def features(rows: DataFrame) -> DataFrame:
         "is_foreign": (~c("merchant_state").rlike(US_STATE_CODE)
                        & (c("merchant_state") != "")).cast("double"),
         "no_zip": (F.coalesce(c("Zip"), F.lit("")) == "").cast("double"),
-        "prior_txn": F.count(F.lit(1)).over(before).cast("double"),
-        "prior_mean": F.coalesce(F.avg(amount).over(before), F.lit(0.0)),
+        "prior_txn": F.coalesce(c("_n_before"), F.lit(0)).cast("double"),
+        "prior_mean": F.coalesce(F.try_divide(c("_sum_before"), c("_amt_before")), F.lit(0.0)),
         "hours_since_prev": F.coalesce(
             (F.unix_micros("transaction_datetime") - F.unix_micros(prev_ts)) / 3.6e9,
             F.lit(-1.0)),

@@ -271,7 +271,7 @@ def state_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_txn"), F.count_distinct("User").alias("n_users"),
         F.sum("Amount_USD").alias("total_usd"))
     grand = g.select(F.sum("total_usd")).scalar()
-    return g.withColumn("share_usd", c("total_usd") / grand)
+    return g.withColumn("share_usd", F.try_divide(c("total_usd"), grand))
 
 
 def daily_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
