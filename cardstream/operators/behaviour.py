@@ -36,9 +36,9 @@ def running_balance(df: DataFrame) -> DataFrame:
     Computed per (card, hour) with the card's earlier hours carried in, so a
     busy card is spread over many tasks.
     """
-    b = _blocked(df)
-    b = ordered.running(b, CARD, ORDER, F.lit(1), "seq", how="count")
-    b = ordered.running(b, CARD, ORDER, F.coalesce(c("Amount_USD"), F.lit(0.0)), "running_usd")
+    b = ordered.running_many(_blocked(df), CARD, ORDER, [
+        (F.lit(1), "seq", "count"),
+        (F.coalesce(c("Amount_USD"), F.lit(0.0)), "running_usd", "sum")])
     return b.select("partition", "offset", "User", "Card", "transaction_datetime",
                     c("seq").cast("long").alias("seq"), "running_usd")
 

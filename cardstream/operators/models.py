@@ -34,9 +34,9 @@ def features(rows: DataFrame) -> DataFrame:
     key, order = ["User"], ["transaction_datetime", "partition", "offset"]
     h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime"))
     h = ordered.previous(h, key, order, ["transaction_datetime", "merchant_state"])
-    h = ordered.running(h, key, order, F.lit(1), "_n_before", how="count", inclusive=False)
-    h = ordered.running(h, key, order, amount, "_sum_before", inclusive=False)
-    h = ordered.running(h, key, order, amount, "_amt_before", how="count", inclusive=False)
+    h = ordered.running_many(h, key, order, [(F.lit(1), "_n_before", "count"),
+                                             (amount, "_sum_before", "sum"),
+                                             (amount, "_amt_before", "count")], inclusive=False)
     prev_ts = c("_prev.transaction_datetime")
     prev_state = c("_prev.merchant_state")
     df = h.withColumns({

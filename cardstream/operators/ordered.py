@@ -33,28 +33,47 @@ def _across(key):
     return Window.partitionBy(*key).orderBy(BLOCK)
 
 
-def running(df: DataFrame, key: list[str], order: list[str], value: Column, out: str,
-            how: str = "sum", inclusive: bool = True) -> DataFrame:
-    """``out`` = sum (or count, or max) of ``value`` over the key's rows up to
-    this one in ``order`` (this row included unless ``inclusive`` is false).
-    ``df`` must carry the block column."""
-    agg = {"sum": F.sum, "max": F.max, "count": F.count}[how]
+_AGG = {"sum": F.sum, "max": F.max, "count": F.count}
+_MERGE = {"sum": F.sum, "max": F.max, "count": F.sum}
+
+
+def running_many(df: DataFrame, key: list[str], order: list[str],
+                 specs: list[tuple[Column, str, str]], inclusive: bool = True) -> DataFrame:
+    """Several running aggregates in one pass: for each ``(value, out, how)``
+    (``how`` one of sum, count, max), ``out`` = that aggregate of ``value``
+    over the key's rows up to this one in ``order`` (this row included unless
+    ``inclusive`` is false).  ``df`` must carry the block column."""
     frame = _local(key, order).rowsBetween(Window.unboundedPreceding,
                                            Window.currentRow if inclusive else -1)
-    local = df.withColumn("_v", value).withColumn("_local", agg("_v").over(frame))
-    totals = local.groupBy(*key, BLOCK).agg(agg("_v").alias("_bt"))
-    merge = F.max if how == "max" else F.sum
-    before = totals.select(*key, BLOCK, merge("_bt").over(
-        _across(key).rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    local = df
+    for i, (value, _, how) in enumerate(specs):
+        local = local.withColumn(f"_v{i}", value)
+    local = local.withColumns({f"_l{i}": _AGG[how](f"_v{i}").over(frame)
+                               for i, (_, _, how) in enumerate(specs)})
+    totals = local.groupBy(*key, BLOCK).agg(*[_AGG[how](f"_v{i}").alias(f"_t{i}")
+                                              for i, (_, _, how) in enumerate(specs)])
+    before_frame = _across(key).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*key, BLOCK, *[_MERGE[how](f"_t{i}").over(before_frame).alias(f"_b{i}")
+                                          for i, (_, _, how) in enumerate(specs)])
     j = local.join(before, [*key, BLOCK], "left")
-    if how == "max":
-        combined = F.greatest(F.col("_local"), F.col("_before"))
-    else:
-        combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
-        if how == "sum":
-            combined = F.when(F.col("_local").isNull() & F.col("_before").isNull(),
-                              F.lit(None)).otherwise(combined)
-    return j.withColumn(out, combined).drop("_v", "_local", "_before")
+    outs = {}
+    for i, (_, out, how) in enumerate(specs):
+        lo, bf = F.col(f"_l{i}"), F.col(f"_b{i}")
+        if how == "max":
+            outs[out] = F.greatest(lo, bf)
+        elif how == "count":
+            outs[out] = F.coalesce(lo, F.lit(0)) + F.coalesce(bf, F.lit(0))
+        else:
+            outs[out] = F.when(lo.isNull() & bf.isNull(), F.lit(None)).otherwise(
+                F.coalesce(lo, F.lit(0)) + F.coalesce(bf, F.lit(0)))
+    drop = [f"_{p}{i}" for i in range(len(specs)) for p in ("v", "l", "b")]
+    return j.withColumns(outs).drop(*drop)
+
+
+def running(df: DataFrame, key: list[str], order: list[str], value: Column, out: str,
+            how: str = "sum", inclusive: bool = True) -> DataFrame:
+    """One running aggregate; see :func:`running_many`."""
+    return running_many(df, key, order, [(value, out, how)], inclusive)
 
 
 def previous(df: DataFrame, key: list[str], order: list[str], cols: list[str],

@@ -11,23 +11,39 @@ from cardstream.operators import rates
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.operators.keyed_paths import exists
-from cardstream.session import shared_root, use_utc
+from cardstream.session import materialize, shared_root, use_utc
 from cardstream.sources.tables import read_table, table_path
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread an input landed as fewer files than cores over every core
-    before CPU-heavy decoding.  A table of many files (any real topic
-    capture) is left as the scan splits it, with no shuffle."""
+def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table, read so that its scan runs on every core.
+
+    A table landed as fewer files than cores (a single file with one row
+    group cannot be split) would be scanned, filtered and decoded by one
+    task.  Such a table is rewritten once, spread over as many files as
+    cores, into the shared folder under a fingerprint of the input files,
+    and read from there; the rows are the same.  Tables of many files (any
+    real topic capture) are read as they are.
+    """
+    return spark.read.parquet(landed_path(spark, data_dir, name))
+
+
+def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path :func:`landed` reads: the table itself, or its spread copy."""
+    use_utc(spark)
+    path = table_path(data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
+    if len(spark.read.parquet(path).inputFiles()) >= cores:
+        return path
+    tag = _fingerprint(spark, [path])
+    copy = f"{shared_root(spark)}/spread/{name}/{tag}-{cores}"
+    if not exists(spark, f"{copy}/_SUCCESS"):
+        spark.read.parquet(path).repartition(cores).write.mode("overwrite").parquet(copy)
+    return copy
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return spread(spark, read_table(spark, data_dir, "txn_messages"))
+    return landed(spark, data_dir, "txn_messages")
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,26 +64,6 @@ def snapshot_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.snapshot_choice(fetches(spark, data_dir), pages(spark, data_dir))
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute once and cut the lineage with a reliable checkpoint in the
-    shared folder, so later joins and size checks do not recompute it."""
-    shared_root(spark)
-    return df.checkpoint(eager=True)
-
-
-def rate_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Snapshot choice, resolved quotes, USD quote per fetch and timeline.
-
-    Rate documents are parsed once; the results are small (bounded by the
-    number of fetch attempts) and checkpointed for reuse.
-    """
-    choice = materialize(spark, snapshot_choice(spark, data_dir))
-    quotes = materialize(spark, rates.snapshot_quotes(choice))
-    usd = rates.usd_quote(choice, quotes)
-    timeline = materialize(spark, rates.usd_rate_timeline(usd))
-    return {"choice": choice, "quotes": quotes, "usd": usd, "timeline": timeline}
-
-
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A tag that changes whenever any of the input files changes."""
     jvm = spark.sparkContext._jvm

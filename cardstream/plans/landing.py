@@ -23,8 +23,7 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return read_table(spark, data_dir, "card_txn_rows")
+    return inputs.landed(spark, data_dir, "card_txn_rows")
 
 
 def record_numbering(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.operators.keyed_paths import exists
 from cardstream.plans import inputs
-from cardstream.session import new_run_dir, shared_root
+from cardstream.session import materialize, new_run_dir, shared_root
 
 c = F.col
 SEGMENTS = 5
@@ -31,13 +31,13 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched first deliveries (replays removed), labelled, with features."""
     kept = dedupe.dedupe_messages(inputs.messages(spark, data_dir))
     rows = enrich(decode_messages(kept), inputs.rate_timeline(spark, data_dir))
-    return models.features(models.labelled(rows))
+    return models.features(materialize(spark, models.labelled(rows)))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
     """Train on rows dated before the split date and save the model.
     Returns the model and the scored train and test rows."""
-    feats = _training_rows(spark, data_dir).checkpoint(eager=True)
+    feats = materialize(spark, _training_rows(spark, data_dir))
     train, test = models.split(feats)
     model = models.train(train)
     model.write().overwrite().save(model_path(spark, data_dir))
@@ -50,7 +50,7 @@ def fraud_classifier_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the fraud model with a time-based split and report held-out
     quality: rows, positives and area under the ROC curve per split."""
     _, scored = train_fraud_model(spark, data_dir)
-    scored = scored.select("split", "label", "fraud_score").checkpoint(eager=True)
+    scored = materialize(spark, scored.select("split", "label", "fraud_score"))
     out = []
     for split in ("train", "test"):
         part = scored.where(c("split") == split)
@@ -66,7 +66,7 @@ def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_path(spark, data_dir)
     model = PipelineModel.load(path) if exists(spark, path) else train_fraud_model(spark, data_dir)[0]
     rows = inputs.enriched(spark, data_dir).where(c("transaction_datetime").isNotNull())
-    feats = models.features(rows)
+    feats = models.features(materialize(spark, rows))
     scores = models.score(model, feats).select("partition", "offset", "fraud_score")
     out = new_run_dir(spark, "fraud_scores")
     scores.write.mode("overwrite").parquet(out)
@@ -82,7 +82,7 @@ def user_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.sum("Amount_USD"), F.lit(0.0)), F.lit(0.0))).alias("f2"),
         F.avg((c("merchant_city") == "ONLINE").cast("double")).alias("f3"))
     per = per.withColumn("f3", F.coalesce(c("f3"), F.lit(0.0)))
-    z = models.standardise(per, ["f1", "f2", "f3"], ["z1", "z2", "z3"]).checkpoint(eager=True)
+    z = materialize(spark, models.standardise(per, ["f1", "f2", "f3"], ["z1", "z2", "z3"]))
     vec = VectorAssembler(inputCols=["z1", "z2", "z3"], outputCol="v").transform(z)
     km = KMeans(k=SEGMENTS, featuresCol="v", seed=11, maxIter=100, tol=0.0).fit(vec)
     centres = [list(map(float, x)) for x in km.clusterCenters()]

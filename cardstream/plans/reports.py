@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardstream.operators import behaviour, rates
 from cardstream.plans import inputs
+from cardstream.session import materialize
 
 c = F.col
 
@@ -78,9 +79,17 @@ def monthly_user_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(month_total != 0, c("total_usd") / month_total).alias("pct_of_month"))
 
 
+CARD_COLUMNS = ["partition", "offset", "User", "Card", "transaction_datetime", "Amount_USD",
+                "merchant_name", "merchant_state"]
+
+
 def _timed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).where(c("User").isNotNull() & c("Card").isNotNull()
-                                        & c("transaction_datetime").isNotNull())
+    """Enriched rows with a user, card and time, narrowed to the columns the
+    per-card jobs read and checkpointed once: those jobs read their input
+    in several branches, and the decode should run only once."""
+    e = _rows(spark, data_dir).where(c("User").isNotNull() & c("Card").isNotNull()
+                                     & c("transaction_datetime").isNotNull())
+    return materialize(spark, e.select(*CARD_COLUMNS))
 
 
 def running_card_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cardstream.schemas import ENRICHED_SCHEMA
 from cardstream.session import new_run_dir, use_utc
 from cardstream.sources.tables import stream_table, table_path
 from cardstream.streaming import behaviour, consumer, keyed, monitors, producer, refresh, sinks
-from cardstream.streaming.sources import topic_table
+from cardstream.streaming.sources import landed_topic
 
 
 def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,9 @@ def stream_publish_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     published once as keyed messages."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_publish_csv_files")
-    lines = stream_table(spark, data_dir, "card_txn_rows")
+    path = inputs.landed_path(spark, data_dir, "card_txn_rows")
+    lines = (stream_table(spark, data_dir, "card_txn_rows") if path.endswith(".parquet")
+             else spark.readStream.schema(spark.read.parquet(path).schema).parquet(path))
     producer.start_publish(lines, f"{run}/topic", f"{run}/checkpoint",
                            available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/topic").drop("batch_id")
@@ -176,3 +178,12 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.start_batches(behaviour.velocity_updates(rows), f"{run}/out", f"{run}/checkpoint",
                         "update", available_now=True).awaitTermination()
     return behaviour.final_velocity(spark.read.parquet(f"{run}/out"))
+
+
+def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured topic read as a stream (from its spread copy when the
+    table is a single file, so the stream's batches run on every core)."""
+    path = inputs.landed_path(spark, data_dir, "txn_messages")
+    if path.endswith(".parquet"):
+        return stream_table(spark, data_dir, "txn_messages")
+    return landed_topic(spark, path)

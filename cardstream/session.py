@@ -71,3 +71,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, name: str = "materialized"):
+    """Compute ``df`` once and cut its lineage: write it as a parquet table in
+    a fresh folder under the shared folder and read it back.  Later
+    branches, joins and size checks then read the written copy instead of
+    recomputing it, and a lost executor costs a re-read, not a recompute."""
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
