@@ -34,20 +34,27 @@ def prepare(decoded: DataFrame) -> DataFrame:
     })
 
 
-def enrich(decoded: DataFrame, timeline: DataFrame, rate_at: Column | str = "kafka_timestamp",
-           clock: Column | None = None, keep: tuple[str, ...] = ("partition", "offset"),
-           keep_match: bool = False, broadcast: bool | None = None) -> DataFrame:
+def enrich(decoded: DataFrame, timeline: DataFrame | None,
+           rate_at: Column | str = "kafka_timestamp", clock: Column | None = None,
+           keep: tuple[str, ...] = ("partition", "offset"), keep_match: bool = False,
+           broadcast: bool | None = None, fixed_rate: float | None = None) -> DataFrame:
     """Enrich decoded messages and drop rows that carry an error.
 
     ``rate_at`` names the instant whose rate converts the amount: the broker
     time standing for processing time, or the event time for backfills.
-    ``clock`` stamps ``processed_at`` (default: the current batch time).
-    Columns in ``keep`` are placed first, then the 24 enriched columns.
+    With ``fixed_rate`` (and no timeline) every row uses that one rate, a
+    literal Spark folds into the plan.  ``clock`` stamps ``processed_at``
+    (default: the current batch time).  Columns in ``keep`` are placed
+    first, then the 24 enriched columns.
     """
     clock = F.current_timestamp() if clock is None else clock
     kept = drop_errors(decoded)
-    rated = attach_rate(prepare(kept), timeline, rate_at, keep_match=keep_match,
-                        broadcast=broadcast)
+    if fixed_rate is not None:
+        rated = prepare(kept).withColumn("exchange_rate", F.lit(float(fixed_rate)))
+        keep_match = False
+    else:
+        rated = attach_rate(prepare(kept), timeline, rate_at, keep_match=keep_match,
+                            broadcast=broadcast)
     out = rated.withColumns({
         "Amount_VND": F.col("Amount_USD") * F.col("exchange_rate"),
         "processed_at": clock,

@@ -143,3 +143,12 @@ def test_error_filter_and_default_rate(spark):
     out = enrich(df, empty).orderBy("offset").collect()
     assert [r["offset"] for r in out] == [0, 1]
     assert all(r["exchange_rate"] == 24000.0 and r["Amount_VND"] == 240000.0 for r in out)
+
+
+def test_fixed_rate_conversion(spark, small):
+    from cardstream.operators.enrich import enrich
+    from cardstream.plans import inputs
+    out = enrich(inputs.decoded(spark, small), None, fixed_rate=25000.0)
+    bad = out.where("Amount_USD is not null and abs(Amount_VND - Amount_USD * 25000.0) > 1e-6")
+    assert bad.count() == 0
+    assert out.where("exchange_rate != 25000.0").count() == 0
