@@ -31,19 +31,24 @@ def _misra_gries(chunks: Iterator[pd.DataFrame], column: str, k: int) -> Iterato
     yield pd.DataFrame({"key": [None], "count": [0], "rows": [total]})
 
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = COUNTERS) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = COUNTERS,
+                  materialize=None) -> DataFrame:
     """Keys with at least ``min_share`` of the non-null rows, and estimated counts.
 
     Each partition keeps a Misra-Gries summary of at most ``k`` counters,
     fed in chunks; summing the partition summaries undercounts any key by
     at most N / (k + 1).  A key is reported when its estimate reaches
     ``min_share * N - N / (k + 1) / 2``, so every key at ``min_share`` is
-    present and keys well below it are not.
+    present and keys well below it are not.  The summaries (at most ``k``
+    rows per partition) feed both the estimates and the row total; pass
+    ``materialize`` (DataFrame -> DataFrame) to compute them only once.
     """
     col = df.select(F.col(column).alias("key")).where(F.col("key").isNotNull())
     summaries = col.mapInPandas(
         lambda it: _misra_gries(it, "key", k),
         "key string, count long, rows long")
+    if materialize is not None:
+        summaries = materialize(summaries)
     merged = summaries.groupBy("key").agg(F.sum("count").alias("est_count"))
     total = summaries.where(F.col("key").isNull()).select(F.sum("rows")).scalar()
     threshold = total * F.lit(min_share) - total / F.lit(2 * (k + 1))

@@ -61,7 +61,24 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.snapshot_choice(fetches(spark, data_dir), pages(spark, data_dir))
+    """The parsed snapshot of every fetch attempt.
+
+    Parsing the rate documents is the only Python step of the rate jobs, so
+    its result is kept as a parquet table in the shared folder per version
+    of the rate tables (one row per fetch attempt) and read by every job.
+    """
+    return spark.read.parquet(_stored(spark, data_dir, "snapshot_choice", lambda: rates.snapshot_choice(
+        fetches(spark, data_dir), pages(spark, data_dir))))
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:
+    """Path of a table derived from the rate tables, built once per version."""
+    tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
+                               table_path(data_dir, "rate_html_pages")])
+    path = f"{shared_root(spark)}/{name}/{tag}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return path
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -86,17 +103,11 @@ def rate_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     parsing the rate documents again.
     """
     use_utc(spark)
-    tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
-                               table_path(data_dir, "rate_html_pages")])
-    path = f"{shared_root(spark)}/rate_timeline/{tag}"
-    if not exists(spark, f"{path}/_SUCCESS"):
-        choice = snapshot_choice(spark, data_dir).persist()
-        try:
-            usd = rates.usd_quote(choice, rates.snapshot_quotes(choice))
-            rates.usd_rate_timeline(usd).coalesce(1).write.mode("overwrite").parquet(path)
-        finally:
-            choice.unpersist()
-    return spark.read.parquet(path)
+
+    def build():
+        choice = snapshot_choice(spark, data_dir)
+        return rates.usd_rate_timeline(rates.usd_quote(choice, rates.snapshot_quotes(choice))).coalesce(1)
+    return spark.read.parquet(_stored(spark, data_dir, "rate_timeline", build))
 
 
 def enriched(spark: SparkSession, data_dir: str, keep_match: bool = False,

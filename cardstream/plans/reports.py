@@ -113,11 +113,14 @@ def first_merchant_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions more than three standard deviations from the user's mean.
 
-    Per-user statistics are an aggregate; joining them back is a join with
-    a table of one row per user, which adaptive execution broadcasts when it
-    is small and splits by skew otherwise.
+    The narrow input is written once and read by both branches.  Per-user
+    statistics are an aggregate; joining them back is a join with a table of
+    one row per user, which adaptive execution broadcasts when it is small
+    and splits by skew otherwise.
     """
-    e = _rows(spark, data_dir).where(c("User").isNotNull() & c("Amount_USD").isNotNull())
+    e = materialize(spark, _rows(spark, data_dir).where(
+        c("User").isNotNull() & c("Amount_USD").isNotNull()).select(
+        "partition", "offset", "User", "Amount_USD"), "outlier_input")
     stats = (e.groupBy("User").agg(F.avg("Amount_USD").alias("mean_usd"),
                                    F.stddev_samp("Amount_USD").alias("sd_usd"),
                                    F.count(F.lit(1)).alias("_n"))
@@ -279,7 +282,8 @@ def state_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     g = e.groupBy(region.alias("region")).agg(
         F.count(F.lit(1)).alias("n_txn"), F.count_distinct("User").alias("n_users"),
         F.sum("Amount_USD").alias("total_usd"))
-    grand = g.select(F.sum("total_usd")).scalar()
+    # One row per region: a window over all of them is small.
+    grand = F.sum("total_usd").over(Window.partitionBy())
     return g.withColumn("share_usd", F.try_divide(c("total_usd"), grand))
 
 

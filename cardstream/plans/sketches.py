@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardstream.operators.sketches import heavy_hitters, seeded_fraction
 from cardstream.plans import inputs
+from cardstream.session import materialize
 
 c = F.col
 DISTINCT_RSD = 0.01
@@ -48,7 +49,8 @@ def approx_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants with a share of at least 1% of transactions, from one pass of
     bounded heavy-hitter summaries."""
     e = inputs.enriched(spark, data_dir)
-    hh = heavy_hitters(e, "merchant_name", 0.01)
+    hh = heavy_hitters(e, "merchant_name", 0.01,
+                       materialize=lambda df: materialize(spark, df, "heavy_hitters"))
     return hh.select(c("key").alias("merchant_name"), c("est_count").cast("long").alias("est_count"))
 
 
