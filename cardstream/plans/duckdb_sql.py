@@ -1,8 +1,8 @@
-"""Shared pieces of the DuckDB reference SQL kept beside the jobs.
+"""Shared pieces of the DuckDB statements kept beside the jobs.
 
-The reference SQL states in plain SQL what a job returns, over the same
-parquet tables registered as views under their table names; tests run both
-and compare.  Only jobs that need no XML or HTML parsing have one.
+Each statement says in plain SQL what a job returns, over the same parquet
+tables registered as views under their table names; tests run both and
+compare.  Only jobs that need no XML or HTML parsing have one.
 """
 
 from __future__ import annotations

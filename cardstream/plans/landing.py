@@ -13,7 +13,7 @@ from cardstream.operators.decode import encode_key
 from cardstream.operators.enrich import drop_errors
 from cardstream.operators.numbering import dense_sequence
 from cardstream.operators.rates import attach_rate
-from cardstream.plans import inputs, reference_sql
+from cardstream.plans import inputs, duckdb_sql
 from cardstream.schemas import CSV_CELLS, CSV_TO_FIELD
 from cardstream.session import use_utc
 from cardstream.sources.tables import read_table
@@ -100,7 +100,7 @@ def enrich_csv_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_lines(lines(spark, data_dir), inputs.rate_timeline(spark, data_dir))
 
 
-# DuckDB reference SQL for the jobs above.
+# DuckDB statements of what the jobs above return.
 
 _CELLS = ", ".join(CSV_CELLS)
 
@@ -124,8 +124,8 @@ WITH r AS (
     CASE WHEN "user" = 'User' AND card = 'Card' THEN 'header_as_data' END,
     CASE WHEN mcc IS NULL OR errors IS NULL OR is_fraud IS NULL THEN 'short_row' END,
     CASE WHEN "user" IS NULL OR "user" = '' THEN 'empty_user' END,
-    CASE WHEN ({reference_sql.usd_sql('amount')}) IS NULL THEN 'bad_amount' END,
-    CASE WHEN ({reference_sql.event_time_sql('"year"', 'month', '"day"', '"time"')}) IS NULL
+    CASE WHEN ({duckdb_sql.usd_sql('amount')}) IS NULL THEN 'bad_amount' END,
+    CASE WHEN ({duckdb_sql.event_time_sql('"year"', 'month', '"day"', '"time"')}) IS NULL
          THEN 'bad_datetime' END,
     CASE WHEN is_fraud IS NULL OR is_fraud NOT IN ('Yes', 'No') THEN 'bad_fraud_label' END
   ], lambda x: x IS NOT NULL))) AS reasons

@@ -12,8 +12,11 @@ from cardstream.streaming.producer import kafka_sink_options
 from cardstream.streaming.sources import TOPIC
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a parquet table; an existing table at ``path`` is an error
+    unless the caller picks another ``mode``."""
+    w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -49,8 +49,8 @@ def minute_stats(enriched: DataFrame, time_col: str = "processed_at",
     """Per (window, User): count of all rows, VND total and mean, fraud count.
 
     Windows are half-open and aligned to whole minutes; a null user is its
-    own group.  ``time_col`` picks processing time (the reference default) or
-    any other time column.
+    own group.  ``time_col`` picks processing time (the default) or any
+    other time column.
     """
     g = enriched.groupBy(F.window(time_col, duration).alias("window"), "User").agg(
         F.count(F.lit(1)).alias("transaction_count"),

@@ -1,4 +1,4 @@
-"""Run DuckDB reference SQL over a data folder's parquet tables."""
+"""Run DuckDB statements over a data folder's parquet tables."""
 
 import os
 

@@ -30,18 +30,18 @@ STREAMS = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, request, which, name, sql):
+def test_job_matches_duckdb_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     same_rows(getattr(messages, name)(spark, data_dir), data_dir, sql)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("name,sql", LANDING, ids=[c[0] for c in LANDING])
-def test_landing_job_matches_reference_sql(spark, request, which, name, sql):
+def test_landing_job_matches_duckdb_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     same_rows(getattr(landing, name)(spark, data_dir), data_dir, sql)
 
 
 @pytest.mark.parametrize("name,sql", STREAMS, ids=[c[0] for c in STREAMS])
-def test_stream_job_matches_reference_sql(spark, odd, name, sql):
+def test_stream_job_matches_duckdb_sql(spark, odd, name, sql):
     same_rows(getattr(streams, name)(spark, odd), odd, sql)

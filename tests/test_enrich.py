@@ -11,7 +11,7 @@ from cardstream.functions.values import parse_usd, transaction_type
 from cardstream.plans import messages as jobs
 from cardstream.plans import rates as rate_jobs
 from cardstream.schemas import ENRICHED_NAMES, decoded_name
-from tests import reference_impl as ref
+from tests import rules_by_row as ref
 
 
 def _messages(data_dir):

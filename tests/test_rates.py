@@ -7,8 +7,9 @@ import pytest
 
 from cardstream.functions.markup import html_quotes, xml_quotes
 from cardstream.plans import rates as rate_jobs
-from tests import reference_impl as ref
+from tests import rules_by_row as ref
 
+# Made-up rate documents for the parser tests.
 XML_DOC = """<?xml version="1.0" encoding="utf-8"?>
 <Rates>
   <Exrate CurrencyCode="EUR" CurrencyName="EURO" Buy="-" Transfer="26,410.25"/>
