@@ -80,8 +80,8 @@ def user_spend_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     per = e.groupBy("User").agg(
         F.log1p(F.count(F.lit(1)).cast("double")).alias("f1"),
         F.log1p(F.greatest(F.coalesce(F.sum("Amount_USD"), F.lit(0.0)), F.lit(0.0))).alias("f2"),
-        F.avg((c("merchant_city") == "ONLINE").cast("double")).alias("f3"))
-    per = per.withColumn("f3", F.coalesce(c("f3"), F.lit(0.0)))
+        F.avg(F.coalesce(c("merchant_city") == "ONLINE", F.lit(False)).cast("double"))
+        .alias("f3"))
     z = materialize(spark, models.standardise(per, ["f1", "f2", "f3"], ["z1", "z2", "z3"]))
     vec = VectorAssembler(inputCols=["z1", "z2", "z3"], outputCol="v").transform(z)
     km = KMeans(k=SEGMENTS, featuresCol="v", seed=11, maxIter=100, tol=0.0).fit(vec)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardstream.operators.numbering import dense_sequence
 from cardstream.plans.landing import to_messages
-from cardstream.schemas import CSV_SCHEMA
+from cardstream.schemas import CSV_CELLS, CSV_SCHEMA, CSV_TO_FIELD
 from cardstream.streaming.sources import TOPIC
 
 
@@ -28,19 +28,21 @@ def kafka_sink_options(broker: str, topic: str = TOPIC) -> dict[str, str]:
 
 def landed_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed CSV files as a stream of all-string rows; the header is
-    checked against the schema.  ``src_file`` is the file path and
-    ``line_no`` the line in the file (header is line 1), from the row's place
-    in its file block."""
+    checked against the schema.  ``src_file`` is the file path; each
+    micro-batch numbers the lines from their place in the file's blocks
+    (see :func:`number_landed_lines`)."""
     rows = (spark.readStream.schema(CSV_SCHEMA).option("header", "true")
             .option("enforceSchema", "false").option("escape", '"').csv(folder))
     return rows.select(F.col("_metadata.file_path").alias("src_file"),
                        F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_mid"), "*")
+                       *[F.coalesce(F.col(f"`{CSV_TO_FIELD[c]}`"), F.lit("")).alias(c)
+                         for c in CSV_CELLS])
 
 
 def number_landed_lines(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """``line_no`` for rows of :func:`landed_csv_stream`: data rows in file
     order, after the header on line 1 (records hold no line breaks)."""
+    batch = batch.withColumn("_mid", F.monotonically_increasing_id())
     n = dense_sequence(spark, batch, ["src_file", "_block", "_mid"], group="src_file")
     return n.withColumn("line_no", F.col("group_seq") + 2).drop("_block", "_mid", "seq",
                                                                  "group_seq")

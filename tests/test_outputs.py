@@ -29,3 +29,24 @@ def test_landed_csv_reader_numbers_lines_and_keeps_empty_cells(spark, tmp_path):
     assert [r["line_no"] for r in rows] == [2, 3]
     assert rows[0]["merchant_state"] == "" and rows[0]["zip"] == ""
     assert rows[1]["amount"] == "$1,234.56" and rows[1]["errors"] == "Bad PIN,Bad CVV"
+
+
+def test_csv_folder_stream_publishes_each_line_once(spark, tmp_path):
+    from cardstream.streaming import producer
+    # Made-up landed files: two files of three lines each.
+    header = ("User,Card,Year,Month,Day,Time,Amount,Use Chip,Merchant Name,Merchant City,"
+              "Merchant State,Zip,MCC,Errors?,Is Fraud?\n")
+    landing = os.path.join(tmp_path, "landing")
+    os.makedirs(landing)
+    for i in range(2):
+        with open(os.path.join(landing, f"f{i}.csv"), "w") as f:
+            f.write(header)
+            for j in range(3):
+                f.write(f"{i},{j},2024,1,2,10:0{j},$5.00,Swipe Transaction,1,Town,CA,1,5411,,No\n")
+    run = new_run_dir(spark, "csv_stream_test")
+    for _ in range(2):  # the second run finds nothing new to send
+        producer.start_publish(producer.landed_csv_stream(spark, landing), f"{run}/topic",
+                               f"{run}/ck", available_now=True).awaitTermination()
+    rows = spark.read.parquet(f"{run}/topic").collect()
+    assert sorted((r["src_file"].rsplit("/", 1)[1], r["line_no"], r["record_id"]) for r in rows) == [
+        (f"f{i}.csv", j + 2, j) for i in range(2) for j in range(3)]
