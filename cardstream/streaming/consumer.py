@@ -41,7 +41,7 @@ def enriched_stream(envelopes: DataFrame, timeline: DataFrame,
     processing time; ``processed_at`` is the micro-batch clock.
     """
     return enrich(decode_messages(envelopes), timeline, rate_at=rate_at, clock=clock,
-                  keep=keep, broadcast=True)
+                  keep=keep)
 
 
 def minute_stats(enriched: DataFrame, time_col: str = "processed_at",
