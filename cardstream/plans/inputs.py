@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardstream.operators import rates
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
-from cardstream.operators.keyed_paths import exists
-from cardstream.session import materialize, shared_root, use_utc
+from cardstream.session import path_exists, shared_root, use_utc
 from cardstream.sources.tables import read_table, table_path
 
 
@@ -37,7 +36,7 @@ def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
         return path
     tag = _fingerprint(spark, [path])
     copy = f"{shared_root(spark)}/spread/{name}/{tag}-{cores}"
-    if not exists(spark, f"{copy}/_SUCCESS"):
+    if not path_exists(spark, f"{copy}/_SUCCESS"):
         spark.read.parquet(path).repartition(cores).write.mode("overwrite").parquet(copy)
     return copy
 
@@ -76,7 +75,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:
     tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
                                table_path(data_dir, "rate_html_pages")])
     path = f"{shared_root(spark)}/{name}/{tag}"
-    if not exists(spark, f"{path}/_SUCCESS"):
+    if not path_exists(spark, f"{path}/_SUCCESS"):
         build().write.mode("overwrite").parquet(path)
     return path
 

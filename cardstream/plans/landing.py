@@ -15,8 +15,6 @@ from cardstream.operators.numbering import dense_sequence
 from cardstream.operators.rates import attach_rate
 from cardstream.plans import inputs, duckdb_sql
 from cardstream.schemas import CSV_CELLS, CSV_TO_FIELD
-from cardstream.session import use_utc
-from cardstream.sources.tables import read_table
 
 c = F.col
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

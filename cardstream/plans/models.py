@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from cardstream.operators import dedupe, models
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
-from cardstream.operators.keyed_paths import exists
+from cardstream.session import materialize, new_run_dir, path_exists, shared_root
 from cardstream.plans import inputs
-from cardstream.session import materialize, new_run_dir, shared_root
 
 c = F.col
 SEGMENTS = 5
@@ -64,7 +63,7 @@ def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every enriched transaction with the saved fraud model (trained
     first when none is saved yet) and write the scores to a table."""
     path = model_path(spark, data_dir)
-    model = PipelineModel.load(path) if exists(spark, path) else train_fraud_model(spark, data_dir)[0]
+    model = PipelineModel.load(path) if path_exists(spark, path) else train_fraud_model(spark, data_dir)[0]
     rows = inputs.enriched(spark, data_dir).where(c("transaction_datetime").isNotNull())
     feats = models.features(materialize(spark, rows))
     scores = models.score(model, feats).select("partition", "offset", "fraud_score")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardstream.operators.decode import decode_messages, is_object
 from cardstream.operators.dedupe import identity_columns
 from cardstream.operators.enrich import enrich
-from cardstream.operators.keyed_paths import exists
+from cardstream.session import path_exists
 
 DEDUPE_RETENTION = dt.timedelta(hours=24)
 
@@ -48,7 +48,7 @@ def earlier_identities(spark: SparkSession, path: str, batch_id: int,
                        since: dt.datetime | None = None) -> DataFrame | None:
     """Identities written by batches before ``batch_id`` (optionally only
     those seen at or after ``since``)."""
-    if not exists(spark, path):
+    if not path_exists(spark, path):
         return None
     s = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     if since is not None:
