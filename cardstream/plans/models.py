@@ -22,7 +22,10 @@ SEGMENTS = 5
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the fraud model trained on ``data_dir`` is kept."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    # The features are part of the key: a model saved for other inputs is
+    # never loaded.
+    key = "|".join([data_dir.rstrip("/"), *models.NUMERIC, *models.CATEGORICAL])
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/models/fraud/{tag}"
 
 
