@@ -215,3 +215,18 @@ def hourly_usd_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("hour_start", "rate", F.col("rate_fetch_id").alias("fetch_id"),
                     F.coalesce(~F.col("rate_is_default"), F.lit(False)).alias("has_quote"))
 
+
+
+def rate_source_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive fetch attempts served by the same source (API,
+    WebScraping, or none): how long the XML feed was out and the fallback
+    carried the rate, with first and last attempt of each run."""
+    c = inputs.snapshot_choice(spark, data_dir).select(
+        "fetch_id", "fetched_at", F.coalesce(F.col("source"), F.lit("none")).alias("source"))
+    order = Window.orderBy("fetch_id")
+    by_source = Window.partitionBy("source").orderBy("fetch_id")
+    runs = c.withColumn("_run", F.row_number().over(order) - F.row_number().over(by_source))
+    return runs.groupBy("source", "_run").agg(
+        F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("last_fetch_id"),
+        F.min("fetched_at").alias("run_start"), F.max("fetched_at").alias("run_end"),
+        F.count(F.lit(1)).alias("n_attempts")).drop("_run")

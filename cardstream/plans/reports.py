@@ -306,3 +306,16 @@ def refund_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(a < 0, -a)), F.lit(0.0)).alias("refund_usd"))
     return g.withColumn("refund_ratio",
                         F.when(c("purchase_usd") != 0, c("refund_usd") / c("purchase_usd")))
+
+
+def merchant_hourly_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and hour of transaction time: distinct cards, uses and
+    USD spend.  Many different cards at one merchant within an hour, each
+    spending little, is the pattern of card testing."""
+    e = _rows(spark, data_dir).where(c("merchant_name").isNotNull()
+                                     & c("transaction_datetime").isNotNull())
+    card = F.when(c("User").isNotNull() & c("Card").isNotNull(), F.struct("User", "Card"))
+    return e.groupBy("merchant_name",
+                     F.date_trunc("hour", "transaction_datetime").alias("hour_start")).agg(
+        F.count_distinct(card).alias("n_cards"), F.count(F.lit(1)).alias("n_txn"),
+        F.sum("Amount_USD").alias("total_usd"), F.max("Amount_USD").alias("max_usd"))

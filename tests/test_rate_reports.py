@@ -149,3 +149,19 @@ def test_daily_ohlc(spark, sf001, snapshots):
     got = {(r["code"], r["rate_date"]): (r["open"], r["high"], r["low"], r["close"], r["n_quotes"])
            for r in jobs.currency_daily_ohlc(spark, sf001).collect()}
     assert got == want
+
+
+def test_source_runs_partition_the_fetches(spark, sf001, snapshots):
+    snaps, fetches = snapshots
+    seq = [(f["fetch_id"], snaps[f["fetch_id"]][0] if snaps[f["fetch_id"]] else "none")
+           for f in sorted(fetches, key=lambda f: f["fetch_id"])]
+    want = []
+    for fid, source in seq:
+        if want and want[-1][0] == source:
+            want[-1][2] = fid
+            want[-1][3] += 1
+        else:
+            want.append([source, fid, fid, 1])
+    got = sorted([r["source"], r["first_fetch_id"], r["last_fetch_id"], r["n_attempts"]]
+                 for r in jobs.rate_source_runs(spark, sf001).collect())
+    assert got == sorted(want)

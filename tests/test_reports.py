@@ -62,3 +62,14 @@ def test_daily_type_mix_and_bands_cover_every_row(spark, odd, rows):
     assert sum(x["n_txn"] for x in bands) == len(rows)
     fraud = sum(x["n_txn"] for x in bands if x["is_fraud"])
     assert fraud == int((rows.is_fraud == "Yes").sum())
+
+
+def test_merchant_hourly_cards(spark, odd, rows):
+    r = rows[rows.merchant_name.notna() & rows.transaction_datetime.notna()].copy()
+    r["hour"] = pd.to_datetime(r.transaction_datetime).dt.floor("h")
+    r["card"] = list(zip(r.User, r.Card))
+    r.loc[r.User.isna() | r.Card.isna(), "card"] = None
+    g = r.groupby(["merchant_name", "hour"]).agg(n_cards=("card", "nunique"), n_txn=("card", "size"))
+    got = {(x["merchant_name"], pd.Timestamp(x["hour_start"])): (x["n_cards"], x["n_txn"])
+           for x in reports.merchant_hourly_cards(spark, odd).collect()}
+    assert got == {k: (v.n_cards, v.n_txn) for k, v in g.iterrows()}
