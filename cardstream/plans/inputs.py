@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardstream.operators import rates
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
-from cardstream.session import path_exists, shared_root, use_utc
+from cardstream.session import shared_root, stored_table, use_utc
 from cardstream.sources.tables import read_table, table_path
 
 
@@ -35,10 +35,8 @@ def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
     if len(spark.read.parquet(path).inputFiles()) >= cores:
         return path
     tag = _fingerprint(spark, [path])
-    copy = f"{shared_root(spark)}/spread/{name}/{tag}-{cores}"
-    if not path_exists(spark, f"{copy}/_SUCCESS"):
-        spark.read.parquet(path).repartition(cores).write.mode("overwrite").parquet(copy)
-    return copy
+    return stored_table(spark, f"{shared_root(spark)}/spread/{name}/{tag}-{cores}",
+                        lambda: spark.read.parquet(path).repartition(cores))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +72,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:
     """Path of a table derived from the rate tables, built once per version."""
     tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
                                table_path(data_dir, "rate_html_pages")])
-    path = f"{shared_root(spark)}/{name}/{tag}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        build().write.mode("overwrite").parquet(path)
-    return path
+    return stored_table(spark, f"{shared_root(spark)}/{name}/{tag}", build)
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:

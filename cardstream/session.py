@@ -89,3 +89,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def stored_table(spark: SparkSession, base: str, build) -> str:
+    """Path of a derived table kept under ``base``, building it when absent.
+
+    Each build writes its own fresh folder below ``base`` and readers take
+    any complete one (with a ``_SUCCESS`` marker), so jobs that build the
+    same table at the same moment never write into each other's files.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    if found:
+        return sorted(str(st.getPath().getParent()) for st in found)[0]
+    path = f"{base}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return path
