@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstream.operators import behaviour, rates
+from cardstream.operators.numbering import rank_within
 from cardstream.plans import inputs
 from cardstream.session import materialize
 
@@ -66,17 +67,22 @@ def user_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_user_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users ranked by USD spend within each calendar month."""
+    """Users ranked by USD spend within each calendar month.
+
+    Ranks come from a range-partitioned sort (see ``rank_within``), so a
+    month with very many users is spread over many tasks."""
     e = _rows(spark, data_dir).where(c("User").isNotNull() & c("transaction_datetime").isNotNull()
                                      & c("Amount_USD").isNotNull())
     g = e.groupBy("transaction_year", "transaction_month", "User").agg(
         F.sum("Amount_USD").alias("total_usd"))
-    month = Window.partitionBy("transaction_year", "transaction_month")
-    month_total = F.sum("total_usd").over(month)
-    return g.select(
-        "transaction_year", "transaction_month", "User", "total_usd",
-        F.rank().over(month.orderBy(c("total_usd").desc())).cast("int").alias("spend_rank"),
-        F.when(month_total != 0, c("total_usd") / month_total).alias("pct_of_month"))
+    month = ["transaction_year", "transaction_month"]
+    totals = g.groupBy(*month).agg(F.sum("total_usd").alias("_month_total"))
+    ranked = rank_within(spark, g, month, "total_usd", "spend_rank")
+    # One row per month: always small enough to broadcast.
+    j = ranked.join(F.broadcast(totals), month)
+    return j.select(*month, "User", "total_usd", "spend_rank",
+                    F.when(c("_month_total") != 0, c("total_usd") / c("_month_total"))
+                    .alias("pct_of_month"))
 
 
 CARD_COLUMNS = ["partition", "offset", "User", "Card", "transaction_datetime", "Amount_USD",

@@ -74,3 +74,15 @@ def test_lookback_count_matches_brute_force(spark, rows, minutes):
         want = sum(1 for k2, ts2, _, _ in data
                    if k2 == k and ts - dt.timedelta(minutes=minutes) <= ts2 <= ts)
         assert got[off] == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.integers(0, 6)), min_size=1, max_size=50),
+       st.integers(1, 5))
+def test_rank_within_matches_brute_force(spark, rows, parts):
+    from cardstream.operators.numbering import rank_within
+    data = [(g, i, float(v)) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "g int, i long, v double")
+    got = {r["i"]: r["rank"] for r in rank_within(spark, df, ["g"], "v", num_partitions=parts).collect()}
+    for g, i, v in data:
+        assert got[i] == 1 + sum(1 for g2, _, v2 in data if g2 == g and v2 > v)
