@@ -2,8 +2,8 @@
 
 Rate tables are bounded by the fetch schedule (about one attempt an hour),
 not by transaction volume.  Orderings over the whole timeline (gaps, moves)
-therefore run as a single small window; everything keyed by snapshot runs
-per snapshot.
+run per hour with the previous hour's last row carried in; everything keyed
+by snapshot runs per snapshot.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardstream.operators import rates
+from cardstream.operators import ordered, rates
 from cardstream.plans import inputs
 from cardstream.schemas import QUOTE_SCHEMA
 
 BOARD_SIZE = 5
+FETCH_BLOCK = 1000
 
 
 def build_rate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +126,13 @@ def rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Timeline intervals never overlap (each ends by the next snapshot), so
     the uncovered periods are the spaces between consecutive non-empty
-    intervals.
+    intervals.  The previous interval is found per hour of the timeline,
+    with the last interval of earlier hours carried in.
     """
     t = inputs.rate_timeline(spark, data_dir).where(F.col("valid_to") > F.col("valid_from"))
-    w = Window.orderBy("valid_from", "fetch_id")
-    g = t.select(F.lag("valid_to").over(w).alias("gap_start"),
-                 F.col("valid_from").alias("gap_end"))
+    t = t.withColumn(ordered.BLOCK, ordered.time_block("valid_from"))
+    p = ordered.previous(t, [], ["valid_from", "fetch_id"], ["valid_to"])
+    g = p.select(F.col("_prev.valid_to").alias("gap_start"), F.col("valid_from").alias("gap_end"))
     g = g.where(F.col("gap_start") < F.col("gap_end"))
     return g.select("gap_start", "gap_end",
                     F.floor((F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1_000_000)
@@ -167,12 +169,13 @@ def currency_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def usd_rate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive changes of the quoted USD transfer rate."""
     t = inputs.rate_timeline(spark, data_dir).where(~F.col("is_default"))
-    w = Window.orderBy("valid_from", "fetch_id")
-    m = t.select("fetch_id", "valid_from", F.col("usd_transfer").alias("rate"),
-                 F.lag("fetch_id").over(w).alias("prev_fetch_id"),
-                 F.lag("usd_transfer").over(w).alias("prev_rate"),
-                 F.lag("valid_from").over(w).alias("_prev_from"))
-    m = m.where(F.col("prev_fetch_id").isNotNull())
+    t = t.withColumn(ordered.BLOCK, ordered.time_block("valid_from"))
+    p = ordered.previous(t, [], ["valid_from", "fetch_id"], ["fetch_id", "usd_transfer", "valid_from"])
+    m = p.where(F.col("_prev").isNotNull()).select(
+        "fetch_id", "valid_from", F.col("usd_transfer").alias("rate"),
+        F.col("_prev.fetch_id").alias("prev_fetch_id"),
+        F.col("_prev.usd_transfer").alias("prev_rate"),
+        F.col("_prev.valid_from").alias("_prev_from"))
     change = F.col("rate") - F.col("prev_rate")
     return m.select("fetch_id", "prev_fetch_id", "prev_rate", "rate", change.alias("change"),
                     (change / F.col("prev_rate")).alias("pct_change"),
@@ -207,25 +210,30 @@ def xml_html_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_usd_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The USD rate in force at the start of every hour of the timeline."""
     t = inputs.rate_timeline(spark, data_dir)
-    span = t.agg(F.date_trunc("hour", F.min("valid_from")).alias("_a"),
-                 F.date_trunc("hour", F.max("valid_to")).alias("_b"))
-    hours = span.select(F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR")))
-                        .alias("hour_start"))
+    span = t.agg(F.unix_micros(F.date_trunc("hour", F.min("valid_from"))).alias("a"),
+                 F.unix_micros(F.date_trunc("hour", F.max("valid_to"))).alias("b")).first()
+    if span["a"] is None:
+        return spark.createDataFrame([], "hour_start timestamp, rate double, fetch_id bigint, "
+                                         "has_quote boolean")
+    n_hours = (span["b"] - span["a"]) // 3_600_000_000 + 1
+    hours = spark.range(n_hours).select(
+        F.timestamp_micros(F.lit(span["a"]) + F.col("id") * F.lit(3_600_000_000)).alias("hour_start"))
     r = rates.attach_rate(hours, t, "hour_start", rate_col="rate", keep_match=True)
     return r.select("hour_start", "rate", F.col("rate_fetch_id").alias("fetch_id"),
                     F.coalesce(~F.col("rate_is_default"), F.lit(False)).alias("has_quote"))
 
 
-
 def rate_source_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive fetch attempts served by the same source (API,
     WebScraping, or none): how long the XML feed was out and the fallback
     carried the rate, with first and last attempt of each run."""
     c = inputs.snapshot_choice(spark, data_dir).select(
         "fetch_id", "fetched_at", F.coalesce(F.col("source"), F.lit("none")).alias("source"))
-    order = Window.orderBy("fetch_id")
-    by_source = Window.partitionBy("source").orderBy("fetch_id")
-    runs = c.withColumn("_run", F.row_number().over(order) - F.row_number().over(by_source))
+    # Attempt ids increase with time: blocks of ids keep each window small.
+    c = c.withColumn(ordered.BLOCK, F.floor(F.col("fetch_id") / FETCH_BLOCK).cast("long"))
+    p = ordered.previous(c, [], ["fetch_id"], ["source"])
+    change = (F.col("_prev").isNull() | (F.col("_prev.source") != F.col("source"))).cast("long")
+    runs = ordered.running(p.withColumn("_change", change), [], ["fetch_id"], F.col("_change"), "_run")
     return runs.groupBy("source", "_run").agg(
         F.min("fetch_id").alias("first_fetch_id"), F.max("fetch_id").alias("last_fetch_id"),
         F.min("fetched_at").alias("run_start"), F.max("fetched_at").alias("run_end"),

@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cardstream.operators import ordered
 from cardstream.operators.behaviour import BURST_SECONDS, BURST_SIZE, SESSION_GAP_SECONDS
 from cardstream.streaming.monitors import WATERMARK
 
@@ -113,11 +114,13 @@ def final_sessions(updates: DataFrame) -> DataFrame:
     key = ["User", "Card", "session_start"]
     last = (updates.groupBy(*key).agg(F.max_by(F.struct(*SESSION_COLUMNS[3:]), "batch_id").alias("v"))
             .select(*key, "v.*"))
-    w = (Window.partitionBy("User", "Card").orderBy(F.col("session_start"),
-                                                    F.col("session_end").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    r = last.withColumn("_reach", F.max("session_end").over(w))
-    return r.where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach"))).drop("_reach")
+    # The furthest end among the card's earlier-starting sessions, per hour
+    # of session start with earlier hours carried in.
+    b = last.withColumn(ordered.BLOCK, ordered.time_block("session_start"))
+    r = ordered.running(b, ["User", "Card"], [F.col("session_start"), F.col("session_end").desc()],
+                        F.col("session_end"), "_reach", how="max", inclusive=False)
+    return (r.where(F.col("_reach").isNull() | (F.col("session_end") > F.col("_reach")))
+            .select(*SESSION_COLUMNS))
 
 
 VELOCITY_STATE = "times array<bigint>, parts array<int>, offs array<bigint>"

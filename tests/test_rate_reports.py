@@ -165,3 +165,17 @@ def test_source_runs_partition_the_fetches(spark, sf001, snapshots):
     got = sorted([r["source"], r["first_fetch_id"], r["last_fetch_id"], r["n_attempts"]]
                  for r in jobs.rate_source_runs(spark, sf001).collect())
     assert got == sorted(want)
+
+
+def test_usd_rate_moves(spark, sf001):
+    t = sorted((r for r in jobs.usd_rate_timeline(spark, sf001).collect() if not r["is_default"]),
+               key=lambda r: (r["valid_from"], r["fetch_id"]))
+    want = {b["fetch_id"]: (a["fetch_id"], a["usd_transfer"], b["usd_transfer"],
+                            (b["valid_from"] - a["valid_from"]).total_seconds() / 3600)
+            for a, b in zip(t, t[1:])}
+    got = {r["fetch_id"]: (r["prev_fetch_id"], r["prev_rate"], r["rate"], r["hours_apart"])
+           for r in jobs.usd_rate_moves(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (pf, pr, rate, hours) in want.items():
+        g = got[k]
+        assert g[:3] == (pf, pr, rate) and abs(g[3] - hours) < 1e-9
