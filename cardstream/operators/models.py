@@ -23,7 +23,7 @@ c = F.col
 SPLIT_DATE = "2024-04-01"
 CATEGORICAL = ["use_chip", "MCC", "merchant_state"]
 NUMERIC = ["log_amount", "is_refund", "no_amount", "is_night", "is_online", "is_foreign",
-           "no_zip", "log_vs_mean", "is_first", "log_gap_hours", "new_state"]
+           "no_zip", "log_vs_mean", "is_first", "log_gap_hours"]
 
 US_STATE_CODE = r"^[A-Z]{2}$"
 
@@ -32,13 +32,14 @@ def features(rows: DataFrame) -> DataFrame:
     """Model inputs for labelled or unlabelled enriched rows."""
     amount = c("Amount_USD")
     key, order = ["User"], ["transaction_datetime", "partition", "offset"]
-    h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime"))
-    h = ordered.previous(h, key, order, ["transaction_datetime", "merchant_state"])
+    h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime")).withColumn(
+        "_t", F.unix_micros("transaction_datetime"))
+    # History is the user's rows at strictly earlier times only.
     h = ordered.running_many(h, key, order, [(F.lit(1), "_n_before", "count"),
                                              (amount, "_sum_before", "sum"),
-                                             (amount, "_amt_before", "count")], inclusive=False)
-    prev_ts = c("_prev.transaction_datetime")
-    prev_state = c("_prev.merchant_state")
+                                             (amount, "_amt_before", "count"),
+                                             (c("_t"), "_prev_t", "max")],
+                             strictly_before="_t")
     df = h.withColumns({
         "amount": F.coalesce(amount, F.lit(0.0)),
         "log_amount": F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))),
@@ -51,11 +52,7 @@ def features(rows: DataFrame) -> DataFrame:
         "no_zip": (F.coalesce(c("Zip"), F.lit("")) == "").cast("double"),
         "prior_txn": F.coalesce(c("_n_before"), F.lit(0)).cast("double"),
         "prior_mean": F.coalesce(F.try_divide(c("_sum_before"), c("_amt_before")), F.lit(0.0)),
-        "hours_since_prev": F.coalesce(
-            (F.unix_micros("transaction_datetime") - F.unix_micros(prev_ts)) / 3.6e9,
-            F.lit(-1.0)),
-        "new_state": (F.coalesce(prev_state, F.lit("")) != F.coalesce(c("merchant_state"), F.lit("")))
-        .cast("double"),
+        "hours_since_prev": F.coalesce((c("_t") - c("_prev_t")) / 3.6e9, F.lit(-1.0)),
     })
     vs_mean = F.when(c("prior_mean") != 0, c("amount") / F.abs(c("prior_mean"))).otherwise(1.0)
     df = df.withColumns({

@@ -38,13 +38,21 @@ _MERGE = {"sum": F.sum, "max": F.max, "count": F.sum}
 
 
 def running_many(df: DataFrame, key: list[str], order: list[str],
-                 specs: list[tuple[Column, str, str]], inclusive: bool = True) -> DataFrame:
+                 specs: list[tuple[Column, str, str]], inclusive: bool = True,
+                 strictly_before: str | None = None) -> DataFrame:
     """Several running aggregates in one pass: for each ``(value, out, how)``
     (``how`` one of sum, count, max), ``out`` = that aggregate of ``value``
     over the key's rows up to this one in ``order`` (this row included unless
-    ``inclusive`` is false).  ``df`` must carry the block column."""
-    frame = _local(key, order).rowsBetween(Window.unboundedPreceding,
-                                           Window.currentRow if inclusive else -1)
+    ``inclusive`` is false).  With ``strictly_before`` (a numeric column the
+    blocks are cut on, such as event time in microseconds) only rows with a
+    strictly smaller value count, so rows at the same instant never see each
+    other.  ``df`` must carry the block column."""
+    if strictly_before is not None:
+        frame = (Window.partitionBy(*key, BLOCK).orderBy(strictly_before)
+                 .rangeBetween(Window.unboundedPreceding, -1))
+    else:
+        frame = _local(key, order).rowsBetween(Window.unboundedPreceding,
+                                               Window.currentRow if inclusive else -1)
     local = df
     for i, (value, _, how) in enumerate(specs):
         local = local.withColumn(f"_v{i}", value)

@@ -86,3 +86,15 @@ def test_rank_within_matches_brute_force(spark, rows, parts):
     got = {r["i"]: r["rank"] for r in rank_within(spark, df, ["g"], "v", num_partitions=parts).collect()}
     for g, i, v in data:
         assert got[i] == 1 + sum(1 for g2, _, v2 in data if g2 == g and v2 > v)
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy)
+def test_strictly_earlier_rows_only(spark, rows):
+    df, data = _frame(spark, rows)
+    df = df.withColumn("_t", F.unix_micros("ts"))
+    r = ordered.running_many(df, ["k"], ["ts", "offset"], [(F.lit(1), "n", "count")],
+                             strictly_before="_t")
+    got = {x["offset"]: x["n"] for x in r.collect()}
+    for k, ts, off, _ in data:
+        assert got[off] == sum(1 for k2, ts2, _, _ in data if k2 == k and ts2 < ts)
