@@ -72,8 +72,12 @@ def parse_html_pages(pages: DataFrame) -> DataFrame:
 
 def xml_rate_quotes(fetches: DataFrame) -> DataFrame:
     """Every quote of every well-formed XML sheet, in document order."""
-    parsed = parse_xml_fetches(fetches).where("xml_ok")
-    rows = parsed.select("fetch_id", F.posexplode("xml_quotes").alias("pos", "q"))
+    return xml_quotes_of(parse_xml_fetches(fetches))
+
+
+def xml_quotes_of(parsed: DataFrame) -> DataFrame:
+    """Quote rows of :func:`parse_xml_fetches` output."""
+    rows = parsed.where("xml_ok").select("fetch_id", F.posexplode("xml_quotes").alias("pos", "q"))
     return _numbers(rows.select("fetch_id", F.col("pos").cast("int").alias("pos"), "q.*")).select(
         "fetch_id", "pos", "code", "name", "buy_text", "transfer_text", "sell_text",
         "buy", "transfer", "sell")
@@ -81,8 +85,12 @@ def xml_rate_quotes(fetches: DataFrame) -> DataFrame:
 
 def html_rate_quotes(pages: DataFrame) -> DataFrame:
     """Every quote row of every rendered page's rate table, in row order."""
-    parsed = parse_html_pages(pages).where("html_ok")
-    rows = parsed.select("fetch_id", F.posexplode("html_quotes").alias("pos", "q"))
+    return html_quotes_of(parse_html_pages(pages))
+
+
+def html_quotes_of(parsed: DataFrame) -> DataFrame:
+    """Quote rows of :func:`parse_html_pages` output."""
+    rows = parsed.where("html_ok").select("fetch_id", F.posexplode("html_quotes").alias("pos", "q"))
     return _numbers(rows.select("fetch_id", F.col("pos").cast("int").alias("pos"), "q.*")).select(
         "fetch_id", "pos", "code", "buy_text", "transfer_text", "sell_text",
         "buy", "transfer", "sell")
@@ -96,8 +104,11 @@ def snapshot_choice(fetches: DataFrame, pages: DataFrame) -> DataFrame:
     array ``raw_quotes``.  Both rate inputs are small and bounded (one row
     per fetch attempt), so the page side joins by fetch id directly.
     """
-    x = parse_xml_fetches(fetches)
-    h = parse_html_pages(pages)
+    return choose_snapshots(parse_xml_fetches(fetches), parse_html_pages(pages))
+
+
+def choose_snapshots(x: DataFrame, h: DataFrame) -> DataFrame:
+    """:func:`snapshot_choice` from already parsed sheets and pages."""
     j = x.join(h, "fetch_id", "left")
     source = (F.when(F.col("xml_ok"), F.lit("API"))
               .when(F.coalesce(F.col("html_ok"), F.lit(False)), F.lit("WebScraping")))

@@ -57,15 +57,29 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rate_html_pages")
 
 
+def parsed_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch attempt with its XML sheet parsed (well-formed flag and
+    quotes), kept per version of the rate tables."""
+    return spark.read.parquet(_stored(spark, data_dir, "parsed_sheets", lambda: rates.parse_xml_fetches(
+        fetches(spark, data_dir))))
+
+
+def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rendered page with its rate table parsed, kept per version of
+    the rate tables."""
+    return spark.read.parquet(_stored(spark, data_dir, "parsed_pages", lambda: rates.parse_html_pages(
+        pages(spark, data_dir))))
+
+
 def snapshot_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed snapshot of every fetch attempt.
+    """The snapshot of every fetch attempt.
 
     Parsing the rate documents is the only Python step of the rate jobs, so
-    its result is kept as a parquet table in the shared folder per version
-    of the rate tables (one row per fetch attempt) and read by every job.
+    the parsed sheets and pages are kept as parquet tables in the shared
+    folder per version of the rate tables (one row per fetch attempt or
+    page), and every job reads them.
     """
-    return spark.read.parquet(_stored(spark, data_dir, "snapshot_choice", lambda: rates.snapshot_choice(
-        fetches(spark, data_dir), pages(spark, data_dir))))
+    return rates.choose_snapshots(parsed_sheets(spark, data_dir), parsed_pages(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:

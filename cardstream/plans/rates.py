@@ -95,12 +95,12 @@ def rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote of every well-formed XML sheet, fallback or not."""
-    return rates.xml_rate_quotes(inputs.fetches(spark, data_dir))
+    return rates.xml_quotes_of(inputs.parsed_sheets(spark, data_dir))
 
 
 def html_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote row of every rendered page's rate table."""
-    return rates.html_rate_quotes(inputs.pages(spark, data_dir))
+    return rates.html_quotes_of(inputs.parsed_pages(spark, data_dir))
 
 
 def rate_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +185,7 @@ def usd_rate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def currency_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct names each currency code carries across XML sheets."""
-    q = rates.xml_rate_quotes(inputs.fetches(spark, data_dir))
+    q = rates.xml_quotes_of(inputs.parsed_sheets(spark, data_dir))
     g = q.groupBy("code", "name").agg(F.count(F.lit(1)).alias("n_quotes"),
                                       F.min("fetch_id").alias("first_fetch_id"),
                                       F.max("fetch_id").alias("last_fetch_id"))
@@ -197,9 +197,9 @@ def xml_html_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     def last(q):
         return (q.where(F.col("code") != "").groupBy("fetch_id", "code")
                 .agg(F.max_by("transfer", "pos").alias("transfer")))
-    x = last(rates.xml_rate_quotes(inputs.fetches(spark, data_dir))).withColumnRenamed(
+    x = last(rates.xml_quotes_of(inputs.parsed_sheets(spark, data_dir))).withColumnRenamed(
         "transfer", "xml_transfer")
-    h = last(rates.html_rate_quotes(inputs.pages(spark, data_dir))).withColumnRenamed(
+    h = last(rates.html_quotes_of(inputs.parsed_pages(spark, data_dir))).withColumnRenamed(
         "transfer", "html_transfer")
     j = x.join(h, ["fetch_id", "code"])
     diff = F.col("html_transfer") - F.col("xml_transfer")
