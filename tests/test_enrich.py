@@ -152,3 +152,22 @@ def test_fixed_rate_conversion(spark, small):
     bad = out.where("Amount_USD is not null and abs(Amount_VND - Amount_USD * 25000.0) > 1e-6")
     assert bad.count() == 0
     assert out.where("exchange_rate != 25000.0").count() == 0
+
+
+def test_csv_backfill_converts_at_event_time(spark, odd):
+    from cardstream.plans import landing
+    t = rate_jobs.usd_rate_timeline(spark, odd).collect()
+    look = ref.RateLookup([(r["fetch_id"], r["valid_from"], r["valid_to"], r["usd_transfer"],
+                            r["is_default"]) for r in t])
+    rows = pq.read_table(os.path.join(odd, "card_txn_rows.parquet")).to_pylist()
+    got = {(r["src_file"], r["line_no"]): r for r in landing.enrich_csv_backfill(spark, odd).collect()}
+    kept = [r for r in rows if r["errors"] in (None, "")]
+    assert len(got) == len(kept)
+    for r in kept:
+        g = got[(r["src_file"], r["line_no"])]
+        ts = ref.event_time(r["year"], r["month"], r["day"], r["time"])
+        naive = ts.replace(tzinfo=None) if ts else None
+        usd = ref.parse_usd(r["amount"])
+        assert g["transaction_datetime"] == naive and g["Amount_USD"] == usd
+        assert g["exchange_rate"] == look.rate(naive)
+        assert g["transaction_type"] == ref.classify(r["is_fraud"], usd)

@@ -90,3 +90,25 @@ def test_sample_is_seeded_and_keeps_all_fraud(spark, sf001, enriched_rows):
         m = sum(1 for r in enriched_rows if r["transaction_type"] == t)
         k = a.where(F.col("transaction_type") == t).count()
         assert abs(k - 0.01 * m) <= 4 * math.sqrt(0.01 * m) + 1
+
+
+def test_daily_users_and_cards_within_bounds(spark, sf001, enriched_rows):
+    users, cards, n = {}, {}, {}
+    for r in enriched_rows:
+        if r["transaction_datetime"] is None:
+            continue
+        d = r["transaction_datetime"].date()
+        n[d] = n.get(d, 0) + 1
+        if r["User"] is not None:
+            users.setdefault(d, set()).add(r["User"])
+            if r["Card"] is not None:
+                cards.setdefault(d, set()).add((r["User"], r["Card"]))
+    got = {r["event_date"]: r for r in sketches.approx_distinct_users_per_day(spark, sf001).collect()}
+    assert set(got) == set(n)
+
+    def ok(est, exact):
+        return abs(est - exact) <= (1 if exact < 20 else 0.05 * exact)
+    for d in n:
+        assert got[d]["n_txn"] == n[d]
+        assert ok(got[d]["est_users"], len(users.get(d, ())))
+        assert ok(got[d]["est_cards"], len(cards.get(d, ())))
