@@ -78,3 +78,20 @@ def test_velocity_on_made_up_card(spark):
                                      "transaction_datetime timestamp")
     got = {r["offset"]: r["n_in_window"] for r in behaviour.velocity(df).collect()}
     assert got == {4: 5, 5: 7, 6: 7}
+
+
+def _rounded(df):
+    from pyspark.sql import functions as F
+    return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+
+def test_small_blocks_give_the_same_results(spark, odd):
+    rows = reports._timed_cards(spark, odd)
+    five_min = 5 * 60 * 1_000_000
+    for fn in (behaviour.running_balance, behaviour.sessions, behaviour.state_hops):
+        # Sums may add their terms in another order: compare to six decimals.
+        a, b = _rounded(fn(rows)), _rounded(fn(rows, block_us=five_min))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ten_min = 10 * 60 * 1_000_000
+    a, b = behaviour.velocity(rows), behaviour.velocity(rows, block_us=ten_min)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
