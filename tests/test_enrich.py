@@ -171,3 +171,32 @@ def test_csv_backfill_converts_at_event_time(spark, odd):
         assert g["transaction_datetime"] == naive and g["Amount_USD"] == usd
         assert g["exchange_rate"] == look.rate(naive)
         assert g["transaction_type"] == ref.classify(r["is_fraud"], usd)
+
+
+def test_default_rate_usage_and_event_time_conversion(spark, odd):
+    from cardstream.plans import reports
+    t = rate_jobs.usd_rate_timeline(spark, odd).collect()
+    look = ref.RateLookup([(r["fetch_id"], r["valid_from"], r["valid_to"], r["usd_transfer"],
+                            r["is_default"]) for r in t])
+    days = {}
+    conv = {}
+    for m in _messages(odd):
+        d = ref.decode(m["value"]) or {f: None for f in ref.FIELDS}
+        if d["Errors?"] not in (None, ""):
+            continue
+        ts = m["timestamp"].replace(tzinfo=None)
+        hit = look.find(ts)
+        day = days.setdefault(ts.date(), [0, 0, 0])
+        day[0] += 1
+        day[1] += hit is None
+        day[2] += hit is not None and hit[4]
+        ev = ref.event_time(d["Year"], d["Month"], d["Day"], d["Time"])
+        conv[(m["partition"], m["offset"])] = look.rate(ev.replace(tzinfo=None) if ev else None)
+    got = {r["msg_date"]: [r["n_rows"], r["n_no_rate"], r["n_snapshot_default"]]
+           for r in reports.default_rate_usage(spark, odd).collect()}
+    assert got == days
+    rows = reports.event_time_conversion(spark, odd).collect()
+    assert {(r["partition"], r["offset"]): r["rate_event"] for r in rows} == conv
+    for r in rows:
+        if r["Amount_USD"] is not None:
+            assert math.isclose(r["vnd_event"], r["Amount_USD"] * r["rate_event"])

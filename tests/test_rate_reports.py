@@ -179,3 +179,82 @@ def test_usd_rate_moves(spark, sf001):
     for k, (pf, pr, rate, hours) in want.items():
         g = got[k]
         assert g[:3] == (pf, pr, rate) and abs(g[3] - hours) < 1e-9
+
+
+@pytest.fixture(scope="module")
+def xml_rows(sf001):
+    """Every XML quote row, parsed with ElementTree as the rules state."""
+    out = []
+    for f in pq.read_table(os.path.join(sf001, "rate_xml_fetches.parquet")).to_pylist():
+        s = f["http_status"]
+        if s is None or not 200 <= s <= 299 or f["body"] is None:
+            continue
+        try:
+            root = ElementTree.fromstring(f["body"].encode("utf-8"))
+        except ElementTree.ParseError:
+            continue
+        pos = 0
+        for el in root.findall(".//Exrate"):
+            code = el.get("CurrencyCode")
+            if not code:
+                continue
+            texts = [el.get("Buy", "0"), el.get("Transfer", "0"), el.get("Sell", "0")]
+            out.append((f["fetch_id"], pos, code, el.get("CurrencyName", ""), *texts,
+                        *[ref.clean_rate(t) for t in texts]))
+            pos += 1
+    return out
+
+
+def test_xml_quote_rows(spark, sf001, xml_rows):
+    got = sorted(tuple(r) for r in jobs.xml_rate_quotes(spark, sf001).collect())
+    assert got == sorted(xml_rows)
+
+
+def test_name_variants(spark, sf001, xml_rows):
+    pairs = {}
+    for fid, _, code, name, *_ in xml_rows:
+        p = pairs.setdefault((code, name), [0, fid, fid])
+        p[0] += 1
+        p[1], p[2] = min(p[1], fid), max(p[2], fid)
+    names = {}
+    for code, name in pairs:
+        names[code] = names.get(code, 0) + 1
+    want = {(c, n): (v[0], v[1], v[2], names[c]) for (c, n), v in pairs.items()}
+    got = {(r["code"], r["name"]): (r["n_quotes"], r["first_fetch_id"], r["last_fetch_id"], r["n_names"])
+           for r in jobs.currency_name_variants(spark, sf001).collect()}
+    assert got == want
+
+
+def test_spread(spark, sf001, snapshots):
+    snaps, _ = snapshots
+    days = {}
+    for snap in snaps.values():
+        if snap is None:
+            continue
+        for code, (_, _, b, t, s) in snap[2].items():
+            if code != "" and b > 0 and t > 0 and s > 0:
+                days.setdefault((code, snap[1].date()), []).append((s - b) / t)
+    got = {(r["code"], r["rate_date"]): r for r in jobs.currency_spread(spark, sf001).collect()}
+    assert set(got) == set(days)
+    for k, v in days.items():
+        g = got[k]
+        assert g["n_quotes"] == len(v)
+        assert abs(g["avg_spread"] - sum(v) / len(v)) < 1e-12 and g["max_spread"] == max(v)
+
+
+def test_xml_html_agreement(spark, sf001, xml_rows):
+    xml_last = {}
+    for fid, pos, code, _, _, _, _, _, t, _ in sorted(xml_rows, key=lambda r: r[1]):
+        xml_last[(fid, code)] = t
+    html_last = {}
+    for p in pq.read_table(os.path.join(sf001, "rate_html_pages.parquet")).to_pylist():
+        ok, quotes = html_quotes(p["html"])
+        for q in quotes:
+            if q["code"] != "":
+                html_last[(p["fetch_id"], q["code"])] = ref.clean_rate(q["transfer_text"])
+    want = {k: (xml_last[k], html_last[k]) for k in xml_last if k in html_last}
+    got = {(r["fetch_id"], r["code"]): (r["xml_transfer"], r["html_transfer"], r["agree"])
+           for r in jobs.xml_html_agreement(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (x, h) in want.items():
+        assert got[k] == (x, h, h - x == 0)
