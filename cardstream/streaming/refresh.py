@@ -41,9 +41,11 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str
             return
         timeline = timeline_near(spark.read.parquet(fetches_path), spark.read.parquet(pages_path),
                                  lo, hi).persist()
-        rows = enrich(decode_messages(batch), timeline, keep=("partition", "offset"))
-        rows.select(*COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        timeline.unpersist()
+        try:
+            rows = enrich(decode_messages(batch), timeline, keep=("partition", "offset"))
+            rows.select(*COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        finally:
+            timeline.unpersist()
     finally:
         batch.unpersist()
 
