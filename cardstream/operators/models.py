@@ -70,7 +70,7 @@ def labelled(rows: DataFrame) -> DataFrame:
     return r.withColumn("label", (c("is_fraud") == "Yes").cast("double"))
 
 
-def pipeline(kind: str = "logistic") -> Pipeline:
+def fraud_pipeline(kind: str = "logistic") -> Pipeline:
     """Category indexes, one-hot codes and a regularised classifier."""
     idx = [StringIndexer(inputCol=col, outputCol=f"{col}_idx", handleInvalid="keep")
            for col in CATEGORICAL]
@@ -95,7 +95,7 @@ def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(train_rows: DataFrame, kind: str = "logistic") -> PipelineModel:
-    return pipeline(kind).fit(train_rows)
+    return fraud_pipeline(kind).fit(train_rows)
 
 
 def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
