@@ -74,3 +74,25 @@ def test_upsert_in_batches_is_insert_only_and_idempotent(spark, odd):
     keyed.upsert_batch(spark, ranked.where(F.col("_r") <= bounds[1]).drop("_r"), 0, target,
                        timeline)
     _same(keyed.read_upserted(spark, target), messages.upsert_batches(spark, odd))
+
+
+def test_fraud_alerts_are_the_fraud_rows(spark, odd):
+    cols = ["partition", "offset", "User", "Card", "transaction_datetime", "Amount_USD",
+            "Amount_VND", "merchant_name", "merchant_city"]
+    want = messages.enrich_messages_batch(spark, odd).where("transaction_type = 'FRAUD'")
+    _same(streams.stream_fraud_alerts(spark, odd).select(*cols), want.select(*cols))
+
+
+def test_running_totals_equal_batch_aggregate(spark, odd):
+    e = messages.enrich_messages_batch(spark, odd)
+    want = e.groupBy("User").agg(
+        F.count(F.lit(1)).alias("n_txn"), F.sum("Amount_VND").alias("total_vnd"),
+        F.count_if(F.col("is_fraud") == "Yes").alias("n_fraud"),
+        F.max("transaction_datetime").alias("last_txn"))
+    got = streams.stream_user_running_totals(spark, odd)
+    rnd = [F.col("User"), "n_txn", F.round("total_vnd", 3).alias("total_vnd"), "n_fraud", "last_txn"]
+    _same(got.select(*rnd), want.select(*rnd))
+
+
+def test_three_sink_consumer_statistics_equal_batch(spark, odd):
+    _same(streams.consumer_three_sinks(spark, odd), reports.user_minute_stats(spark, odd))
