@@ -96,3 +96,11 @@ def test_running_totals_equal_batch_aggregate(spark, odd):
 
 def test_three_sink_consumer_statistics_equal_batch(spark, odd):
     _same(streams.consumer_three_sinks(spark, odd), reports.user_minute_stats(spark, odd))
+
+
+def test_velocity_alerts_equal_batch_bursts_where_bursts_exist(spark):
+    import os
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    batch = reports.velocity_bursts(spark, sf01)
+    assert batch.count() > 0
+    _same(streams.stream_velocity_alerts(spark, sf01), batch)
