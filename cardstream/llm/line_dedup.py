@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardstream.llm.bitset import members_maybe
 from cardstream.llm.buckets import links, spread, whole_groups
@@ -32,8 +33,6 @@ BANDS, BAND_ROWS = 9, 4
 #: Characters that a task hashes at once.
 CHARS_AT_ONCE = 1 << 20
 
-_MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, BANDS * BAND_ROWS, "u8") | np.uint64(1)
-
 
 def normal(line: str) -> str:
     """What lines are compared by: lower case, single blanks."""
@@ -68,18 +67,27 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bands(lines: list[str]) -> np.ndarray:
-    """One bucket per line and band, from the minima of the line's shingles
-    under several hash functions."""
+    """One bucket per line and band.
+
+    The signature is MinHash with one permutation: every shingle's hash falls
+    into one of the signature's places, which keeps the least.  A place that no
+    shingle fell into takes the value of the next filled one.
+    """
     hashes, starts = shingle_hashes(lines)
-    out = np.empty((len(lines), BANDS), "u8")
-    for band in range(BANDS):
-        key = np.full(len(lines), band, "u8")
-        for m in _MULTIPLIERS[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
-            least = np.minimum.reduceat(hashes * m, starts)
-            key = (key ^ least) * np.uint64(0x94D049BB133111EB)
-            key ^= key >> np.uint64(31)
-        out[:, band] = key
-    return out
+    places = BANDS * BAND_ROWS
+    line = np.repeat(np.arange(len(lines)), np.diff(np.append(starts, len(hashes))))
+    at = line * places + ((hashes >> np.uint64(32)) * np.uint64(places) >> np.uint64(32)).astype("i8")
+    empty = np.uint64((1 << 64) - 1)
+    least = np.full(len(lines) * places, empty)
+    np.minimum.at(least, at, hashes * np.uint64(0xD6E8FEB86659FD93))
+    least = least.reshape(-1, places)
+    while (gaps := least == empty).any():
+        least = np.where(gaps, np.roll(least, -1, 1), least)
+    key = np.broadcast_to(np.arange(BANDS, dtype="u8"), (len(lines), BANDS))
+    for row in range(BAND_ROWS):
+        key = (key ^ least[:, row::BAND_ROWS]) * np.uint64(0x94D049BB133111EB)
+        key = key ^ (key >> np.uint64(31))
+    return key
 
 
 def _distinct_lines(texts: pa.Array) -> Iterator[list[str]]:
@@ -121,25 +129,24 @@ def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(x[keep]) for x in (bucket, node, total[group].view("i8"))], ["bucket", "node", "members"])
 
 
+def shingles(line: str) -> set[str]:
+    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+
+
 def _similar_lines(similarity: float):
     def link(starts: np.ndarray, columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        lines = columns["line"]
         left, right = [], []
-        for start, end in zip(starts, np.append(starts[1:], len(lines))):
-            hashes, at = shingle_hashes(lines.slice(start, end - start).to_pylist())
-            row = np.repeat(np.arange(end - start), np.diff(np.append(at, len(hashes))))
-            order = np.lexsort((hashes, row))
-            hashes, row = hashes[order], row[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))
-            hashes, row = hashes[new], row[new]
-            size = np.bincount(row, minlength=end - start)
-            at = np.cumsum(size) - size
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(columns["line"])]):
+            own = [shingles(x) for x in columns["line"].slice(start, end - start).to_pylist()]
+            sizes = np.array([len(x) for x in own])
 
             def similar(i: int, rest: np.ndarray) -> np.ndarray:
-                own = hashes[at[i]:at[i] + size[i]]
-                found = own[np.minimum(np.searchsorted(own, hashes), len(own) - 1)] == hashes
-                both = np.add.reduceat(found, at, dtype="i8")[rest]
-                return both >= similarity * (size[i] + size[rest] - both) - 1e-9
+                size, line = sizes[rest], own[i]
+                near = np.minimum(size, len(line)) >= similarity * np.maximum(size, len(line))
+                for k in np.flatnonzero(near).tolist():
+                    both = len(line & own[rest[k]])
+                    near[k] = both >= similarity * (len(line) + size[k] - both) - 1e-9
+                return near
             for a, b in spread(end - start, similar):
                 left.append(start + a)
                 right.append(start + b)
@@ -184,7 +191,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "doc", "line", "node"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
     def rest(text: str | None, gone: np.ndarray | None) -> str | None:
         if text is None or gone is None:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Named patterns with the group whose length counts and its least length.
 ASSIGN = re.compile(
@@ -101,7 +102,8 @@ def find_secrets(text: str | None) -> list[Span]:
     return sorted(found)
 
 
-@F.pandas_udf("array<struct<kind string, start int, end int>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
+                                        T.StructField("end", T.IntegerType())])))
 def _scan(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: [{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(t)])
 
