@@ -30,13 +30,17 @@ SHINGLE = 8
 #: with a probability of 1 - (1 - 0.8 ** 4) ** 9 = 0.99, at 0.5 with 0.44.
 BANDS, BAND_ROWS = 9, 4
 
+#: Lines of a bucket that are hashed at once for their comparison.
+LINES_AT_ONCE = 500
+
 #: Characters that a task hashes at once.
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 17
 
 
 def normal(line: str) -> str:
     """What lines are compared by: lower case, single blanks."""
-    return " ".join(line.lower().split())
+    line = line.lower().strip()
+    return line if line.isprintable() and "  " not in line else " ".join(line.split())
 
 
 def line_hash(line: str) -> int:
@@ -129,23 +133,22 @@ def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(x[keep]) for x in (bucket, node, total[group].view("i8"))], ["bucket", "node", "members"])
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
-
-
 def _similar_lines(similarity: float):
     def link(starts: np.ndarray, columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+        lines, hashes = columns["line"], []
+        for at in range(0, len(lines), LINES_AT_ONCE):
+            found, begins = shingle_hashes(lines.slice(at, LINES_AT_ONCE).to_pylist())
+            hashes += np.split(found, begins[1:])
+        sizes = np.array([len(h) for h in hashes])
         left, right = [], []
-        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(columns["line"])]):
-            own = [shingles(x) for x in columns["line"].slice(start, end - start).to_pylist()]
-            sizes = np.array([len(x) for x in own])
-
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(lines)]):
             def similar(i: int, rest: np.ndarray) -> np.ndarray:
-                size, line = sizes[rest], own[i]
-                near = np.minimum(size, len(line)) >= similarity * np.maximum(size, len(line))
+                own, size = set(hashes[start + i].tolist()), sizes[start + rest]
+                near = size >= similarity * len(own)  # repeated shingles only add to a size
                 for k in np.flatnonzero(near).tolist():
-                    both = len(line & own[rest[k]])
-                    near[k] = both >= similarity * (len(line) + size[k] - both) - 1e-9
+                    other = set(hashes[start + rest[k]].tolist())
+                    both = len(own & other)
+                    near[k] = both >= similarity * (len(own) + len(other) - both) - 1e-9
                 return near
             for a, b in spread(end - start, similar):
                 left.append(start + a)

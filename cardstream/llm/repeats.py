@@ -33,10 +33,10 @@ from cardstream.llm.frames import Scratch, free_name, row_key
 GRAM = 100
 
 #: Bytes that a task hashes at once; positions within them fit PLACE_BITS.
-BYTES_AT_ONCE, PLACE_BITS = 1 << 20, 21
+BYTES_AT_ONCE, PLACE_BITS = 1 << 17, 18
 
 #: Runs that share an anchor and are sorted by one task.
-GROUP_RUNS = 20_000
+GROUP_RUNS = 50_000
 
 
 def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -115,19 +115,25 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, group: np.ndarray, le
 
     A radix sort, most significant digit first, of 8-byte digits: each pass
     splits the groups by the next digit and drops suffixes left alone; after
-    ``length`` bytes the groups are the repeated windows.
+    ``length`` bytes the groups are the repeated windows.  Groups that agree
+    on a digit, as most do behind a common anchor, are not sorted for it.
     """
     digits = np.zeros(len(data), "u8")
     padded = np.append(data, np.zeros(8, "u1"))
     for i in range(8):
         digits = digits << np.uint64(8) | padded[i:i + len(data)]
-    alive = np.arange(len(starts))
+    alive = np.arange(len(starts))  # in the order of their groups, which lie together
     for depth in range(0, length, 8):
-        at = min(depth, length - 8)  # the last digit may overlap the one before
-        digit = digits[starts[alive] + at]
-        order = np.lexsort((digit, group))
-        alive, digit, group = alive[order], digit[order], group[order]
-        new = np.append(True, (digit[1:] != digit[:-1]) | (group[1:] != group[:-1]))
+        digit = digits[starts[alive] + min(depth, length - 8)]  # the last may overlap the one before
+        new = np.append(True, group[1:] != group[:-1])
+        first = np.flatnonzero(new)
+        differs = digit != np.repeat(digit[first], np.diff(np.append(first, len(group))))
+        if differs.any():
+            split = np.repeat(np.logical_or.reduceat(differs, first), np.diff(np.append(first, len(group))))
+            order = np.flatnonzero(split)
+            order = order[np.lexsort((digit[order], group[order]))]
+            alive[split], digit[split] = alive[order], digit[order]
+            new[1:] |= digit[1:] != digit[:-1]
         group = np.cumsum(new)
         shared = ~(new & np.append(new[1:], True))
         alive, group = alive[shared], group[shared]
@@ -229,7 +235,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
         window = F.substring("covered", F.col("at") + 1, length)
         large = found.filter(f"mixed and runs > {GROUP_RUNS}").select(
             "doc", "low", "covered", F.explode(F.sequence(F.lit(0), (F.col("high") - F.col("low")).cast("int")))
-            .alias("at")).select("doc", (F.col("low") + F.col("at")).alias("low"), F.sha2(window, 256).alias("window"))
+            .alias("at")).select("doc", (F.col("low") + F.col("at")).alias("low"), F.struct(F.xxhash64(window), F.xxhash64(F.lit(1), window)).alias("window"))
         equal = large.groupBy("window").agg(F.count("*").alias("times")).filter("times > 1")
         stretches = found.filter("not mixed").select("doc", "low", "high") \
             .unionByName(small.repartition("gram").sortWithinPartitions("gram")
