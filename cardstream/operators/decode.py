@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardstream.schemas import RAW_FIELDS, RAW_SCHEMA, TXN_CELLS, decoded_name
 
@@ -18,40 +19,50 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _items(value: Column) -> Column:
+    """The value as the text of a JSON array around it; null if not UTF-8.
+    Parsers stop at the end of the first JSON value, so text after an object
+    only shows when the parser has to find the array's end."""
+    return F.concat(F.lit("["), F.try_validate_utf8(value_text(value)), F.lit("]"))
+
+
 def payload_status(value: Column) -> Column:
     """Why a message value is not a transaction object, or null when it is.
 
-    ``null_value``, ``not_json`` (not UTF-8 JSON, truncated text included),
-    ``not_object`` (an array, number or string), or ``no_fields`` (an object
-    with none of the fifteen transaction keys, matched case-sensitively).
+    ``null_value``, ``not_json`` (not one UTF-8 JSON value: truncated text,
+    text after it and single-quoted keys included), ``not_object`` (an array,
+    number or string), or ``no_fields`` (an object with none of the fifteen
+    transaction keys, matched case-sensitively).
     """
-    text = value_text(value)
-    keys = F.json_object_keys(text)
-    parsed = F.try_parse_json(text)
+    items = F.try_parse_json(_items(value))
+    one = (F.schema_of_variant(F.try_variant_get(items, "$[0]", "variant")).isNotNull()
+           & F.try_variant_get(items, "$[1]", "variant").isNull())
+    keys = F.json_object_keys(value_text(value))
     wanted = F.array(*[F.lit(k) for k in TXN_CELLS])
     return (F.when(value.isNull(), "null_value")
-            .when(F.try_validate_utf8(text).isNull() | parsed.isNull(), "not_json")
-            .when(~text.rlike(_OBJECT_START) | keys.isNull(), "not_object")
+            .when(~F.coalesce(one, F.lit(False)), "not_json")
+            .when(~value_text(value).rlike(_OBJECT_START) | keys.isNull(), "not_object")
             .when(~F.arrays_overlap(keys, wanted), "no_fields"))
 
 
 def is_object(value: Column) -> Column:
-    """True when the value is a UTF-8 JSON object (of any keys)."""
-    text = value_text(value)
-    return (value.isNotNull() & text.rlike(_OBJECT_START)
-            & F.json_object_keys(text).isNotNull())
+    """True when the value is one UTF-8 JSON object (of any keys)."""
+    return F.coalesce(value_text(value).rlike(_OBJECT_START)
+                      & (F.coalesce(payload_status(value), F.lit("no_fields")) == "no_fields"), F.lit(False))
 
 
 def decode_fields(value: Column) -> Column:
     """The seventeen raw fields as a struct; all fields null unless the value
-    is a JSON object.
+    is one JSON object and nothing else.
 
     Keys match exactly and case-sensitively, unknown keys are ignored and
     JSON numbers keep their text (``7`` reads as ``'7'``).  With an
     all-string schema no field can fail conversion, so a malformed text, an
     array or a scalar yields only null fields: one parse per message.
     """
-    return F.from_json(value_text(value), RAW_SCHEMA)
+    items = F.from_json(_items(value), T.ArrayType(RAW_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))),
+                 F.lit(0))
 
 
 def decode_messages(envelopes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

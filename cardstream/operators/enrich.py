@@ -37,7 +37,7 @@ def prepare(decoded: DataFrame) -> DataFrame:
 def enrich(decoded: DataFrame, timeline: DataFrame | None,
            rate_at: Column | str = "kafka_timestamp", clock: Column | None = None,
            keep: tuple[str, ...] = ("partition", "offset"), keep_match: bool = False,
-           broadcast: bool | None = None, fixed_rate: float | None = None) -> DataFrame:
+           fixed_rate: float | None = None) -> DataFrame:
     """Enrich decoded messages and drop rows that carry an error.
 
     ``rate_at`` names the instant whose rate converts the amount: the broker
@@ -53,8 +53,7 @@ def enrich(decoded: DataFrame, timeline: DataFrame | None,
         rated = prepare(kept).withColumn("exchange_rate", F.lit(float(fixed_rate)))
         keep_match = False
     else:
-        rated = attach_rate(prepare(kept), timeline, rate_at, keep_match=keep_match,
-                            broadcast=broadcast)
+        rated = attach_rate(prepare(kept), timeline, rate_at, keep_match=keep_match)
     out = rated.withColumns({
         "Amount_VND": F.col("Amount_USD") * F.col("exchange_rate"),
         "processed_at": clock,

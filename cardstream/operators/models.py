@@ -140,8 +140,7 @@ def nearest(cols: list[str], centres: list[list[float]]) -> F.Column:
     return best
 
 
-def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[float]],
-                      max_rounds: int = 100) -> DataFrame:
+def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[float]]) -> DataFrame:
     """Reassign points to their nearest centre and move centres to the mean
     of their members until no assignment changes.
 
@@ -151,7 +150,7 @@ def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[flo
     """
     k = len(centres)
     cur = points.withColumn("segment", nearest(cols, centres)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         means = cur.groupBy("segment").agg(*[F.avg(x).alias(x) for x in cols]).collect()
         found = {r["segment"]: [r[x] for x in cols] for r in means}
         centres = [found.get(i, centres[i]) for i in range(k)]
@@ -160,5 +159,4 @@ def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[flo
         changed = nxt.where(c("_new") != c("segment")).limit(1).count()
         cur = nxt.drop("segment").withColumnRenamed("_new", "segment")
         if changed == 0:
-            break
-    return cur
+            return cur

@@ -23,10 +23,6 @@ from cardstream.functions.values import DEFAULT_RATE, clean_rate
 # that timelines stored by an earlier version are rebuilt.
 RULES_VERSION = 1
 RATE_LIFETIME_SECONDS = 3600
-# Above this many timeline rows the rate table is joined by shuffle, not
-# broadcast.  The timeline has at most one row per fetch attempt (about one
-# an hour, some nine thousand a year), so it is normally far below this.
-BROADCAST_MAX_ROWS = 2_000_000
 
 QUOTE_COLUMNS = ["code", "name", "buy", "transfer", "sell"]
 
@@ -211,25 +207,19 @@ def _timeline_buckets(timeline: DataFrame) -> DataFrame:
 
 
 def attach_rate(df: DataFrame, timeline: DataFrame, at: Column | str,
-                rate_col: str = "exchange_rate", keep_match: bool = False,
-                broadcast: bool | None = None) -> DataFrame:
+                rate_col: str = "exchange_rate", keep_match: bool = False) -> DataFrame:
     """As-of join: the rate in force at instant ``at`` for every row.
 
     Rows at an instant no interval covers (or with a null instant) get the
     default 24000.0.  Intervals never overlap, so a row matches at most one
     and the row count never changes.  The join is an equality on the hour
-    bucket plus the range test, never a nested loop.  The timeline is
-    broadcast only when its size is checked to be small (``broadcast=None``
-    counts the timeline's input); pass ``False`` to force a shuffle join.
+    bucket plus the range test, never a nested loop.  Spark
+    broadcasts the timeline or shuffles, by its size.
     With ``keep_match`` the matched fetch id and default flag are kept as
     ``rate_fetch_id`` and ``rate_is_default`` (null when nothing matched).
     """
     at_col = F.col(at) if isinstance(at, str) else at
     buckets = _timeline_buckets(timeline)
-    if broadcast is None:
-        broadcast = timeline.count() <= BROADCAST_MAX_ROWS
-    if broadcast:
-        buckets = F.broadcast(buckets)
     left = df.withColumn("_at", at_col).withColumn("_at_bucket", _hour_bucket(F.col("_at")))
     cond = ((F.col("_at_bucket") == F.col("_bucket"))
             & (F.col("_from") <= F.col("_at")) & (F.col("_at") < F.col("_to")))

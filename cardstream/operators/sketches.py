@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # Counters kept per partition by the heavy-hitter summary.  The undercount
 # of any key is at most N / (COUNTERS + 1) over the whole input.
 COUNTERS = 1000
-CHUNK_ROWS = 50_000
 
 
 def _misra_gries(chunks: Iterator[pd.DataFrame], column: str, k: int) -> Iterator[pd.DataFrame]:
@@ -38,8 +37,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = COUNTER
     Each partition keeps a Misra-Gries summary of at most ``k`` counters,
     fed in chunks; summing the partition summaries undercounts any key by
     at most N / (k + 1).  A key is reported when its estimate reaches
-    ``min_share * N - N / (k + 1) / 2``, so every key at ``min_share`` is
-    present and keys well below it are not.  The summaries (at most ``k``
+    ``min_share * N - N / (k + 1)``, so every key at ``min_share`` is
+    present and keys further below it are not.  The summaries (at most ``k``
     rows per partition) feed both the estimates and the row total; pass
     ``materialize`` (DataFrame -> DataFrame) to compute them only once.
     """
@@ -51,7 +50,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = COUNTER
         summaries = materialize(summaries)
     merged = summaries.groupBy("key").agg(F.sum("count").alias("est_count"))
     total = summaries.where(F.col("key").isNull()).select(F.sum("rows")).scalar()
-    threshold = total * F.lit(min_share) - total / F.lit(2 * (k + 1))
+    threshold = total * F.lit(min_share) - total / F.lit(k + 1)
     return merged.where(F.col("key").isNotNull() & (F.col("est_count") >= threshold))
 
 

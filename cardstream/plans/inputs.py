@@ -15,28 +15,9 @@ from cardstream.sources.tables import read_table, table_path
 
 
 def landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table, read so that its scan runs on every core.
-
-    A table landed as fewer files than cores (a single file with one row
-    group cannot be split) would be scanned, filtered and decoded by one
-    task.  Such a table is rewritten once, spread over as many files as
-    cores, into the shared folder under a fingerprint of the input files,
-    and read from there; the rows are the same.  Tables of many files (any
-    real topic capture) are read as they are.
-    """
-    return spark.read.parquet(landed_path(spark, data_dir, name))
-
-
-def landed_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path :func:`landed` reads: the table itself, or its spread copy."""
+    """A landed table, read in UTC."""
     use_utc(spark)
-    path = table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(spark.read.parquet(path).inputFiles()) >= cores:
-        return path
-    tag = _fingerprint(spark, [path])
-    return stored_table(spark, f"{shared_root(spark)}/spread/{name}/{tag}-{cores}",
-                        lambda: spark.read.parquet(path).repartition(cores))
+    return read_table(spark, data_dir, name)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

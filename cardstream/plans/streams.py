@@ -8,6 +8,7 @@ sink's final content as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardstream.plans import inputs
 from cardstream.schemas import ENRICHED_SCHEMA
@@ -17,6 +18,13 @@ from cardstream.streaming import behaviour, consumer, keyed, monitors, producer,
 from cardstream.streaming.sources import landed_topic
 
 
+#: Files of the captured topic that one micro-batch reads at most.
+FILES_PER_BATCH = 64
+
+#: Micro-batches of a replay in time order, and the files of each.
+REPLAY_BATCHES, SLICE_FILES = 6, 8
+
+
 def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's main job: the enriched topic appended to a CSV folder,
     read back with the 24-column schema."""
@@ -75,9 +83,11 @@ def _drain(spark: SparkSession, job: str, build, mode: str, key: list[str] | Non
     return sinks.read_batches(spark, f"{run}/out").drop("batch_id")
 
 
-def _enriched_topic(spark: SparkSession, data_dir: str, keep=("partition", "offset")) -> DataFrame:
-    return consumer.enriched_stream(topic_table(spark, data_dir),
-                                    inputs.rate_timeline(spark, data_dir), keep=keep)
+def _enriched_topic(spark: SparkSession, data_dir: str, keep=("partition", "offset"),
+                    replay: str | None = None) -> DataFrame:
+    """The enriched topic; in message-time order, laid out under ``replay``, if given."""
+    topic = replayed_topic(spark, data_dir, replay) if replay else topic_table(spark, data_dir)
+    return consumer.enriched_stream(topic, inputs.rate_timeline(spark, data_dir), keep=keep)
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +121,8 @@ def event_time_stats_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user one-minute statistics on transaction time with a one-hour
     watermark (update output, last value per window and user)."""
     return _drain(spark, "event_time_stats_watermark",
-                  lambda run: monitors.event_time_stats(_enriched_topic(spark, data_dir, keep=())),
+                  lambda run: monitors.event_time_stats(
+                      _enriched_topic(spark, data_dir, keep=(), replay=f"{run}/topic")),
                   "update", key=["window_start", "User"])
 
 
@@ -120,7 +131,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     for at least a day of message time."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_dedupe_messages")
-    keyed.start_dedupe(topic_table(spark, data_dir), f"{run}/out", f"{run}/state",
+    keyed.start_dedupe(replayed_topic(spark, data_dir, f"{run}/topic"), f"{run}/out", f"{run}/state",
                        f"{run}/checkpoint", available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/out").drop("batch_id")
 
@@ -152,9 +163,7 @@ def stream_publish_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     published once as keyed messages."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_publish_csv_files")
-    path = inputs.landed_path(spark, data_dir, "card_txn_rows")
-    lines = (stream_table(spark, data_dir, "card_txn_rows") if path.endswith(".parquet")
-             else spark.readStream.schema(spark.read.parquet(path).schema).parquet(path))
+    lines = stream_table(spark, data_dir, "card_txn_rows")
     producer.start_publish(lines, f"{run}/topic", f"{run}/checkpoint",
                            available_now=True).awaitTermination()
     return spark.read.parquet(f"{run}/topic").drop("batch_id")
@@ -164,7 +173,7 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card sessions in the stream with a one-hour watermark."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_session_windows")
-    rows = _enriched_topic(spark, data_dir)
+    rows = _enriched_topic(spark, data_dir, replay=f"{run}/topic")
     sinks.start_batches(behaviour.session_updates(rows), f"{run}/out", f"{run}/checkpoint",
                         "update", available_now=True).awaitTermination()
     return behaviour.final_sessions(spark.read.parquet(f"{run}/out"))
@@ -174,16 +183,30 @@ def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for cards reaching five uses within ten minutes, in the stream."""
     use_utc(spark)
     run = new_run_dir(spark, "stream_velocity_alerts")
-    rows = _enriched_topic(spark, data_dir)
+    rows = _enriched_topic(spark, data_dir, replay=f"{run}/topic")
     sinks.start_batches(behaviour.velocity_updates(rows), f"{run}/out", f"{run}/checkpoint",
                         "update", available_now=True).awaitTermination()
     return behaviour.final_velocity(spark.read.parquet(f"{run}/out"))
 
 
-def topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured topic read as a stream (from its spread copy when the
-    table is a single file, so the stream's batches run on every core)."""
-    path = inputs.landed_path(spark, data_dir, "txn_messages")
-    if path.endswith(".parquet"):
-        return stream_table(spark, data_dir, "txn_messages")
-    return landed_topic(spark, path)
+def topic_table(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The captured topic read as a stream, ``files_per_batch`` files a batch."""
+    return stream_table(spark, data_dir, "txn_messages", files_per_batch)
+
+
+def replayed_topic(spark: SparkSession, data_dir: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The captured topic as a stream in message-time order.
+
+    Files of a capture are in no order of time, so the topic is first laid
+    out under ``folder`` as ``batches`` slices of time of about equal size,
+    one after the other, and each slice is one micro-batch.
+    """
+    messages = inputs.messages(spark, data_dir)
+    cuts = messages.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
+        "t", [i / batches for i in range(1, batches)], 0.01)
+    at = F.unix_micros("timestamp")
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        later = F.lit(True) if low is None else at > F.lit(int(low))
+        slice_ = messages.where(later if high is None else later & (at <= F.lit(int(high))))
+        slice_.repartition(SLICE_FILES).write.mode("append").parquet(folder)
+    return landed_topic(spark, folder, SLICE_FILES)

@@ -49,12 +49,14 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    created and registered as the checkpoint folder.
+    When neither is set, a session on one machine gets a fresh folder; on a
+    cluster that is an error, as executors would not share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="cardstream-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

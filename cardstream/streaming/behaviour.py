@@ -79,13 +79,16 @@ def _session_fn(gap_us: int):
                     "session_end": pd.to_datetime(o["e"], unit="us", utc=True),
                     "n_txn": o["n_txn"].astype("int64"), "total_usd": o["total_usd"],
                     "n_merchants": o["n_merchants"].astype("int64")})
-        if len(t):
+        expiry = int(t.max() + gap_us) // 1000 + 1 if len(t) else 0
+        if expiry <= state.getCurrentWatermarkMs():
+            state.remove()  # every session is over, and a timeout must lie after the watermark
+        else:
             ends = rows.groupby("sid")["t"].transform("max").to_numpy()
             open_rows = rows[ends + gap_us > wm]
             state.update((open_rows["t"].astype("int64").tolist(),
                           [None if pd.isna(a) else float(a) for a in open_rows["amount"]],
                           [None if pd.isna(m) else m for m in open_rows["merchant"]]))
-            state.setTimeoutTimestamp(int(t.max() + gap_us) // 1000 + 1)
+            state.setTimeoutTimestamp(expiry)
     return fn
 
 
@@ -159,12 +162,15 @@ def _velocity_fn(size: int, window_us: int, keep_us: int):
                     "User": user, "Card": card,
                     "transaction_datetime": pd.to_datetime(out["t"], unit="us", utc=True),
                     "n_in_window": counts[hit].astype("int64")})
-        if len(t):
+        expiry = (int(t.max()) + keep_us + window_us) // 1000 if len(t) else 0
+        if expiry <= state.getCurrentWatermarkMs():
+            state.remove()  # no later row can look back this far
+        else:
             horizon = max(wm, int(t.max()) - keep_us) - window_us
             keep = both[t >= horizon]
             state.update((keep["t"].astype("int64").tolist(), keep["partition"].astype(int).tolist(),
                           keep["offset"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int(t.max() // 1000) + keep_us // 1000 + window_us // 1000)
+            state.setTimeoutTimestamp(expiry)
     return fn
 
 

@@ -36,12 +36,12 @@ def identity_hash(value: Column, partition: Column, offset: Column) -> Column:
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
     """Within one batch, the first delivery of each identity (by timestamp,
-    partition, offset), with ``_ident``."""
+    partition, offset), with ``_ident`` and the time of the last, ``_last``."""
     b = batch.withColumn("_ident", identity_hash(F.col("value"), F.col("partition"),
                                                  F.col("offset")))
     first = F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_f")
-    return b.groupBy("_ident").agg(first).select(
-        "_ident", "_f.timestamp", "_f.partition", "_f.offset", "_f.key", "_f.value")
+    return b.groupBy("_ident").agg(first, F.max("timestamp").alias("_last")).select(
+        "_ident", "_last", "_f.timestamp", "_f.partition", "_f.offset", "_f.key", "_f.value")
 
 
 def earlier_identities(spark: SparkSession, path: str, batch_id: int,
@@ -59,7 +59,8 @@ def earlier_identities(spark: SparkSession, path: str, batch_id: int,
 def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str, state: str,
                  retention: dt.timedelta = DEDUPE_RETENTION) -> None:
     """Pass the first delivery of each identity not seen within ``retention``
-    of message time before this batch; record the batch's identities."""
+    of message time before this batch; record the batch's identities with
+    the time of their last copy, from which the retention counts."""
     first = first_deliveries(batch).persist()
     try:
         lo = first.select(F.min("timestamp")).first()[0]
@@ -69,7 +70,7 @@ def dedupe_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
         passing = first if seen is None else first.join(seen, "_ident", "left_anti")
         (passing.select("partition", "offset", "key", "value", "timestamp")
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
-        (first.select("_ident", "timestamp").write.mode("overwrite")
+        (first.select("_ident", F.col("_last").alias("timestamp")).write.mode("overwrite")
          .parquet(f"{state}/batch_id={batch_id}"))
     finally:
         first.unpersist()

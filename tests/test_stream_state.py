@@ -5,7 +5,7 @@ import time
 
 from cardstream.operators import behaviour as batch_behaviour
 from cardstream.session import new_run_dir
-from cardstream.streaming import behaviour, sinks
+from cardstream.streaming import behaviour, keyed, sinks
 
 SCHEMA = ("partition int, offset long, User string, Card string, transaction_datetime timestamp, "
           "Amount_USD double, merchant_name string, merchant_state string")
@@ -56,3 +56,27 @@ def test_sessions_across_batches_merge_and_drop_stale_versions(spark):
     want = sorted((r["session_start"], r["n_txn"]) for r in batch_behaviour.sessions(rows).collect())
     assert got == want
     assert got[0] == (BASE, 3)
+
+
+def test_late_row_after_the_card_expired_ends_without_state(spark):
+    # Made-up uses: another card moves the watermark on, then a row so late that
+    # its card's timeout would lie before the watermark, and one just in time.
+    for job, final in ((behaviour.session_updates, behaviour.final_sessions),
+                       (behaviour.velocity_updates, behaviour.final_velocity)):
+        run = new_run_dir(spark, "late_state_test")
+        _land(spark, f"{run}/in", [[(0, 0)], [(1, 400)], [(2, 10)], [(3, 345)], [(4, 800)]])
+        sinks.start_batches(job(_stream(spark, f"{run}/in")), f"{run}/out", f"{run}/ck", "update",
+                            available_now=True).awaitTermination()
+        rows = final(spark.read.parquet(f"{run}/out"))
+        assert job is behaviour.velocity_updates or rows.count() == 4
+
+
+def test_dedupe_counts_the_day_from_the_last_copy(spark):
+    # Made-up messages: one sent at 0 h and 72 h, and again at 73 h in a later batch.
+    run = new_run_dir(spark, "dedupe_state_test")
+    value = bytearray(b'{"User":"1","Card":"0","Amount":"$1.00","record_id":5}')
+    for number, hours in enumerate([[0, 72], [73]]):
+        rows = [(0, h, None, value, BASE + dt.timedelta(hours=h)) for h in hours]
+        batch = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, timestamp timestamp")
+        keyed.dedupe_batch(spark, batch, number, f"{run}/out", f"{run}/state")
+    assert [r["offset"] for r in spark.read.parquet(f"{run}/out").collect()] == [0]

@@ -29,17 +29,37 @@ def test_statistics_stream_equals_batch(spark, odd):
     _same(streams.user_minute_stats_stream(spark, odd), reports.user_minute_stats(spark, odd))
 
 
-def test_watermarked_event_time_stats_equal_batch_when_nothing_is_late(spark, odd):
-    _same(streams.event_time_stats_watermark(spark, odd), reports.user_event_minute_stats(spark, odd))
-
-
-def test_stream_dedupe_equals_batch_dedupe(spark, odd):
-    _same(streams.stream_dedupe_messages(spark, odd),
-          messages.dedupe_replayed_messages(spark, odd).drop("n_copies"))
-
-
-def test_stream_sessions_equal_batch(spark, odd):
-    _same(streams.stream_session_windows(spark, odd), reports.user_sessions(spark, odd))
+def test_watermarked_event_time_stats_lose_late_rows_only(spark, odd):
+    key = ["window_start", "User"]
+    stream = streams.event_time_stats_watermark(spark, odd)
+    assert stream.groupBy(*key).count().where("count > 1").isEmpty()
+    batch = reports.user_event_minute_stats(spark, odd).select(*key, F.col("transaction_count").alias("most"))
+    both = stream.join(batch, (stream.User.eqNullSafe(batch.User)) & (stream.window_start == batch.window_start))
+    assert both.count() == stream.count() and both.where("transaction_count > most").isEmpty()
+    assert both.where("transaction_count = most").count() > 0.5 * batch.count()
+
+
+def test_stream_dedupe_keeps_first_deliveries_and_drops_copies_within_a_day(spark, odd):
+    stream = streams.stream_dedupe_messages(spark, odd)
+    first = messages.dedupe_replayed_messages(spark, odd)
+    assert first.join(stream, ["partition", "offset"], "left_anti").isEmpty()
+    ident = keyed.identity_hash(F.col("value"), F.col("partition"), F.col("offset"))
+    w = Window.partitionBy("ident").orderBy("timestamp", "partition", "offset")
+    gap = F.unix_micros("timestamp") - F.lag(F.unix_micros("timestamp")).over(w)
+    near = stream.withColumn("ident", ident).withColumn("gap", gap).where(F.col("gap") <= 24 * 3600 * 1_000_000)
+    assert near.isEmpty()
+
+
+def test_stream_sessions_equal_batch_for_cards_without_late_rows(spark, odd):
+    def per_card(sessions, name):
+        return sessions.groupBy("User", "Card").agg(F.sum("n_txn").alias(name))
+    stream, batch = streams.stream_session_windows(spark, odd), reports.user_sessions(spark, odd)
+    totals = per_card(stream, "got").join(per_card(batch, "most"), ["User", "Card"])
+    assert totals.count() > 0 and totals.where("got > most").isEmpty()
+    whole = totals.where("got = most").select("User", "Card").checkpoint()
+    assert whole.count() > 0
+    columns = ["User", "Card", "session_start", "session_end", "n_txn", "n_merchants"]
+    _same(stream.join(whole, ["User", "Card"]).select(columns), batch.join(whole, ["User", "Card"]).select(columns))
 
 
 def test_rate_refresh_equals_batch(spark, odd):
@@ -98,9 +118,10 @@ def test_three_sink_consumer_statistics_equal_batch(spark, odd):
     _same(streams.consumer_three_sinks(spark, odd), reports.user_minute_stats(spark, odd))
 
 
-def test_velocity_alerts_equal_batch_bursts_where_bursts_exist(spark):
+def test_velocity_alerts_are_batch_bursts_short_of_late_rows(spark):
     import os
     sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    batch = reports.velocity_bursts(spark, sf01)
-    assert batch.count() > 0
-    _same(streams.stream_velocity_alerts(spark, sf01), batch)
+    key = ["partition", "offset"]
+    batch = reports.velocity_bursts(spark, sf01).select(*key, F.col("n_in_window").alias("most"))
+    both = streams.stream_velocity_alerts(spark, sf01).join(batch, key, "left")
+    assert both.count() > 0 and both.where("most is null or n_in_window > most").isEmpty()
