@@ -133,18 +133,31 @@ def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(x[keep]) for x in (bucket, node, total[group].view("i8"))], ["bucket", "node", "members"])
 
 
+def _bitmaps(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """1024 bits for each line, with those of its shingles' hashes set."""
+    line = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
+    bit = hashes & np.uint64(1023)
+    out = np.zeros(len(starts) * 16, "u8")
+    np.bitwise_or.at(out, line * 16 + (bit >> np.uint64(6)).astype("i8"), np.uint64(1) << (bit & np.uint64(63)))
+    return out.reshape(-1, 16)
+
+
 def _similar_lines(similarity: float):
     def link(starts: np.ndarray, columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-        lines, hashes = columns["line"], []
+        lines, hashes, maps = columns["line"], [], []
         for at in range(0, len(lines), LINES_AT_ONCE):
             found, begins = shingle_hashes(lines.slice(at, LINES_AT_ONCE).to_pylist())
             hashes += np.split(found, begins[1:])
-        sizes = np.array([len(h) for h in hashes])
+            maps.append(_bitmaps(found, begins))
+        sizes, maps = np.array([len(h) for h in hashes]), np.concatenate(maps)
+        unlike = (1 - similarity) / (1 + similarity)
         left, right = [], []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(lines)]):
             def similar(i: int, rest: np.ndarray) -> np.ndarray:
-                own, size = set(hashes[start + i].tolist()), sizes[start + rest]
-                near = size >= similarity * len(own)  # repeated shingles only add to a size
+                # Similar lines differ in few shingles, so in no more bits.
+                bits = np.bitwise_count(maps[start + i] ^ maps[start + rest]).sum(1)
+                near = bits <= unlike * (sizes[start + i] + sizes[start + rest]) + 1e-9
+                own = set(hashes[start + i].tolist()) if near.any() else set()
                 for k in np.flatnonzero(near).tolist():
                     other = set(hashes[start + rest[k]].tolist())
                     both = len(own & other)
