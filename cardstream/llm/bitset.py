@@ -18,10 +18,11 @@ def members_maybe(values: DataFrame, column: str) -> Callable[[np.ndarray], np.n
     column has far fewer values than the set has bits.
 
     Tasks combine the set as words of 64 bits, so at most 2 ** (BITS - 6) rows
-    reach the driver and 4 MB are broadcast.  The join that follows decides;
+    reach the driver and 4 MB are broadcast.  The lowest bits of a hash are its
+    place: the highest are not even where hashes were picked for being small.  The join that follows decides;
     a full set only saves it nothing.
     """
-    bit = F.shiftrightunsigned(F.col(column), 64 - BITS)
+    bit = F.col(column).bitwiseAND(F.lit((1 << BITS) - 1))
     one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
     words = values.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")) \
         .agg(F.bit_or(one).alias("bits"))
@@ -31,7 +32,7 @@ def members_maybe(values: DataFrame, column: str) -> Callable[[np.ndarray], np.n
     shared = values.sparkSession.sparkContext.broadcast(packed)
 
     def maybe(found: np.ndarray) -> np.ndarray:
-        at = found.view("u8") >> np.uint64(64 - BITS)
+        at = found.view("u8") & np.uint64((1 << BITS) - 1)
         word = shared.value.view("u8")[(at >> np.uint64(6)).astype("i8")]
         return (word >> (at & np.uint64(63))) & np.uint64(1) > 0
     return maybe
