@@ -19,8 +19,8 @@ def members_maybe(values: DataFrame, column: str) -> Callable[[np.ndarray], np.n
 
     Tasks combine the set as words of 64 bits, so at most 2 ** (BITS - 6) rows
     reach the driver and 4 MB are broadcast.  The lowest bits of a hash are its
-    place: the highest are not even where hashes were picked for being small.  The join that follows decides;
-    a full set only saves it nothing.
+    place, as the highest are uneven where hashes were picked for being small.
+    The join that follows decides; a full set only saves it nothing.
     """
     bit = F.col(column).bitwiseAND(F.lit((1 << BITS) - 1))
     one = F.expr("shiftleft(1L, cast(bit & 63 as int))")
