@@ -50,13 +50,17 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.cmd == "consumer":
-        from cardstream.plans import inputs
-        from cardstream.streaming import consumer, sources
+        from cardstream.sources.tables import table_path
+        from cardstream.streaming import consumer, refresh, sources
         envelopes = (sources.kafka_topic(spark, args.broker, args.topic) if args.broker
                      else sources.landed_topic(spark, args.landing))
-        consumer.run_consumer(spark, envelopes, inputs.rate_timeline(spark, args.rates), args.output,
-                              args.checkpoint, monitor=not args.no_monitor)
+        rates = refresh.current_rates(spark, table_path(args.rates, "rate_xml_fetches"),
+                                      table_path(args.rates, "rate_html_pages"))
+        consumer.run_consumer(spark, envelopes, rates, args.output, args.checkpoint,
+                              monitor=not args.no_monitor)
     elif args.cmd == "producer":
+        if not (args.broker or args.topic_path):
+            p.error("producer needs --broker, --topic-path or both")
         from cardstream.streaming import producer
         lines = producer.landed_csv_stream(spark, args.landing)
         producer.start_publish(lines, args.topic_path, args.checkpoint, args.broker,

@@ -56,10 +56,11 @@ def consumer_three_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     result is the final statistics table."""
     use_utc(spark)
     run = new_run_dir(spark, "consumer_three_sinks")
-    consumer.run_consumer(spark, topic_table(spark, data_dir), inputs.rate_timeline(spark, data_dir),
-                          f"{run}/output", f"{run}/checkpoint", stats_table=f"{run}/stats",
-                          available_now=True, stats_time="kafka_timestamp")
-    return sinks.final_complete(spark, f"{run}/stats")
+    rates = refresh.current_rates(spark, table_path(data_dir, "rate_xml_fetches"),
+                                  table_path(data_dir, "rate_html_pages"))
+    consumer.run_consumer(spark, topic_table(spark, data_dir), rates, f"{run}/output", f"{run}/checkpoint",
+                          stats_table=f"{run}/stats", available_now=True, stats_time="kafka_timestamp")
+    return sinks.final_complete(spark, f"{run}/stats").drop("amount_count")
 
 
 def _drain(spark: SparkSession, job: str, build, mode: str, key: list[str] | None = None,

@@ -6,10 +6,11 @@
 * user_statistics: per user and one-minute window, count, VND total and
   mean, and fraud count, as a complete-output table every minute.
 
-The rate table is joined stream-to-static: the timeline is read when the
-query starts and broadcast to every micro-batch (see
-:func:`cardstream.operators.rates.attach_rate`).  For a long-running query
-that must see newly fetched rates, use :mod:`cardstream.streaming.refresh`.
+:func:`run_consumer` converts every micro-batch at the rates known when the
+batch starts, so rates fetched while it runs count in all three sinks.
+:func:`start_transactions` and :func:`start_statistics` are single sinks over
+a stream that was joined to a finished timeline, for topics that are read to
+their end.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.schemas import ENRICHED_NAMES
+from cardstream.session import remove_folder
 from cardstream.streaming import sinks
+from cardstream.streaming.refresh import BatchRates
 
 log = logging.getLogger(__name__)
 
@@ -81,10 +84,39 @@ def start_statistics(stats: DataFrame, checkpoint: str, table: str | None = None
                                STATS_TRIGGER, available_now, name=STATS_QUERY)
 
 
-def run_consumer(spark: SparkSession, envelopes: DataFrame, timeline: DataFrame, output: str,
+def add_statistics(spark: SparkSession, enriched: DataFrame, batch_id: int, table: str,
+                   time_col: str = "processed_at") -> None:
+    """Write ``table/batch_id=N``: the statistics that the batch before left,
+    with the rows of this one added.
+
+    The columns are those of :func:`minute_stats` and ``amount_count``, the
+    number of amounts behind the mean.  A retried batch starts from the same
+    table again, so no row counts twice.
+    """
+    key = ["window_start", "window_end", "User"]
+    sums = ["transaction_count", "total_amount_vnd", "fraud_count", "amount_count"]
+    window = F.window(time_col, "1 minute")
+    stats = enriched.groupBy(window.start.alias("window_start"), window.end.alias("window_end"), "User").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("Amount_VND").alias("total_amount_vnd"),
+        F.count_if(F.col("is_fraud") == "Yes").alias("fraud_count"),
+        F.count("Amount_VND").alias("amount_count"))
+    if batch_id:
+        before = spark.read.parquet(f"{table}/batch_id={batch_id - 1}").select(*key, *sums)
+        stats = before.unionByName(stats).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+    mean = F.try_divide("total_amount_vnd", "amount_count").alias("avg_amount_vnd")
+    sinks.batch_writer(table)(stats.select(*key, *sums[:2], mean, *sums[2:]), batch_id)
+
+
+def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, output: str,
                  checkpoint: str, stats_table: str | None = None, monitor: bool = True,
                  available_now: bool = False, stats_time: str = "processed_at") -> list[StreamingQuery]:
-    """Start the three queries over one lineage and run them until one stops.
+    """Start the three queries over one topic and run them until one stops.
+
+    ``rates`` is asked for the timeline of every micro-batch.  Each sink
+    writes under the batch's id, so a retried batch replaces its own output.
+    Without ``stats_table`` the statistics are kept beside the checkpoint and
+    printed.  Of the statistics tables, the last two of a run are kept.
 
     When a query stops normally the others are stopped too; when one fails,
     the others are stopped and the failure is raised.  With
@@ -92,15 +124,37 @@ def run_consumer(spark: SparkSession, envelopes: DataFrame, timeline: DataFrame,
     waits for all of them.
     """
     keep = ("kafka_timestamp",) if stats_time == "kafka_timestamp" else ()
-    rows = enriched_stream(envelopes, timeline, keep=keep)
-    queries = [start_transactions(rows, output, checkpoint, available_now)]
+    table = stats_table or f"{checkpoint}/{STATS_QUERY}_table"
+    made: list[str] = []
+
+    def enriched(batch: DataFrame) -> DataFrame:
+        return enriched_stream(batch, rates(batch), keep=keep)
+
+    def write_rows(batch: DataFrame, batch_id: int) -> None:
+        (enriched(batch).select(*ENRICHED_NAMES).write.mode("overwrite").options(**sinks.CSV_OPTIONS)
+         .csv(f"{output}/transactions/batch_id={batch_id}"))
+
+    def show_rows(batch: DataFrame, batch_id: int) -> None:
+        print(f"Transactions, batch {batch_id}")
+        enriched(batch).select(*ENRICHED_NAMES).show(truncate=False)
+
+    def write_statistics(batch: DataFrame, batch_id: int) -> None:
+        add_statistics(spark, enriched(batch), batch_id, table, stats_time)
+        made.append(f"{table}/batch_id={batch_id}")
+        if len(made) > 2:
+            remove_folder(spark, made.pop(0))
+        if stats_table is None:
+            print(f"Statistics, batch {batch_id}")
+            spark.read.parquet(made[-1]).show(truncate=False)
+
+    def start(name: str, write, trigger: str) -> StreamingQuery:
+        return sinks.start_writer(envelopes, write, f"{checkpoint}/{name}", trigger=trigger,
+                                  available_now=available_now, name=name)
+    queries = [start("transactions", write_rows, ROW_TRIGGER)]
     try:
         if monitor:
-            queries.append(sinks.start_console(rows.select(*ENRICHED_NAMES), ROW_TRIGGER,
-                                               name="monitor", available_now=available_now,
-                                               checkpoint=f"{checkpoint}/monitor"))
-        queries.append(start_statistics(minute_stats(rows, stats_time), checkpoint, stats_table,
-                                         available_now))
+            queries.append(start("monitor", show_rows, ROW_TRIGGER))
+        queries.append(start(STATS_QUERY, write_statistics, STATS_TRIGGER))
         if available_now:
             for q in queries:
                 q.awaitTermination()

@@ -87,16 +87,22 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
     return write
 
 
+def start_writer(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 mode: str = "append", trigger: str | None = None, available_now: bool = False,
+                 name: str | None = None) -> StreamingQuery:
+    """Hand every micro-batch and its id to ``write``."""
+    w = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    if name:
+        w = w.queryName(name)
+    return _trigger(w, trigger, available_now).start()
+
+
 def start_batches(df: DataFrame, path: str, checkpoint: str, mode: str,
                   trigger: str | None = None, available_now: bool = False,
                   name: str | None = None) -> StreamingQuery:
     """Write every micro-batch of an updating table (``complete`` or
     ``update`` output) idempotently by batch id."""
-    w = (df.writeStream.outputMode(mode).foreachBatch(batch_writer(path))
-         .option("checkpointLocation", checkpoint))
-    if name:
-        w = w.queryName(name)
-    return _trigger(w, trigger, available_now).start()
+    return start_writer(df, batch_writer(path), checkpoint, mode, trigger, available_now, name)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

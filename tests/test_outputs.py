@@ -1,6 +1,8 @@
 import os
 
-from cardstream.plans import landing, outputs
+import pytest
+
+from cardstream.plans import landing, messages, outputs
 from cardstream.session import new_run_dir
 from cardstream.sources.landed import read_landed_csv
 
@@ -15,6 +17,25 @@ def test_validate_and_publish_writes_both_sides(spark, odd):
     assert q.join(t, ["src_file", "line_no"]).count() == 0
 
 
+@pytest.mark.parametrize("written, computed", [
+    (outputs.quarantined_messages, messages.quarantine_bad_messages),
+    (outputs.deduplicated_messages, messages.dedupe_replayed_messages),
+    (outputs.backfilled_transactions, landing.enrich_csv_backfill),
+    (outputs.quarantined_lines, landing.validate_csv_rows),
+])
+def test_written_tables_hold_what_the_jobs_compute(spark, odd, written, computed):
+    got, want = written(spark, odd), computed(spark, odd)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_published_lines_are_all_landed_lines(spark, odd):
+    keys = ["src_file", "line_no"]
+    got, lines = outputs.published_lines(spark, odd), landing.lines(spark, odd)
+    assert got.count() == lines.count()
+    assert lines.join(got, keys, "left_anti").isEmpty()
+
+
 def test_landed_csv_reader_numbers_lines_and_keeps_empty_cells(spark, tmp_path):
     # Made-up landed file: a header, a row with empty cells and a quoted comma.
     text = ("User,Card,Year,Month,Day,Time,Amount,Use Chip,Merchant Name,Merchant City,"
