@@ -27,10 +27,6 @@ def _fraud() -> F.Column:
     return F.count_if(c("is_fraud") == "Yes")
 
 
-def _seconds(a: str, b: str) -> F.Column:
-    return (F.unix_micros(c(a)) - F.unix_micros(c(b))) / 1_000_000
-
-
 def top_merchants_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three merchants with the largest USD spend."""
     e = _rows(spark, data_dir).where(
