@@ -33,6 +33,9 @@ BANDS, BAND_ROWS = 9, 4
 #: Lines of a bucket that are hashed at once for their comparison.
 LINES_AT_ONCE = 500
 
+#: Lines of a bucket from which on numbering its shingles pays off.
+FEW_LINES = 6
+
 #: Characters that a task hashes at once.
 CHARS_AT_ONCE = 1 << 17
 
@@ -142,6 +145,34 @@ def _bitmaps(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out.reshape(-1, 16)
 
 
+class _ShingleSets:
+    """The distinct shingles of some lines, numbered, in one array."""
+
+    def __init__(self, hashes: list[np.ndarray]):
+        line = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+        joined = np.concatenate(hashes)
+        order = np.argsort(joined, kind="stable")  # a line's equal shingles come to lie together
+        new = np.append(True, np.diff(joined[order]) != 0)
+        number = np.empty(len(order), "i8")
+        number[order] = np.cumsum(new) - 1
+        first = np.empty(len(order), bool)
+        first[order] = new | np.append(True, np.diff(line[order]) != 0)
+        self.number, self.sizes = number[first], np.bincount(line[first], minlength=len(hashes))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.own = np.zeros(np.count_nonzero(new), bool)
+
+    def similar(self, row: int, others: np.ndarray, similarity: float) -> np.ndarray:
+        """Which of ``others`` have at least this Jaccard similarity to ``row``."""
+        mine = self.number[self.starts[row]:self.starts[row] + self.sizes[row]]
+        sizes = self.sizes[others]
+        begins = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[others] - begins, sizes)
+        self.own[mine] = True
+        both = np.add.reduceat(self.own[self.number[at]], begins, dtype="i8")
+        self.own[mine] = False
+        return both >= similarity * (len(mine) + sizes - both) - 1e-9
+
+
 def _similar_lines(similarity: float):
     def link(starts: np.ndarray, columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         lines, hashes, maps = columns["line"], [], []
@@ -149,19 +180,26 @@ def _similar_lines(similarity: float):
             found, begins = shingle_hashes(lines.slice(at, LINES_AT_ONCE).to_pylist())
             hashes += np.split(found, begins[1:])
             maps.append(_bitmaps(found, begins))
-        sizes, maps = np.array([len(h) for h in hashes]), np.concatenate(maps)
+        counts, maps = np.array([len(h) for h in hashes]), np.concatenate(maps)
         unlike = (1 - similarity) / (1 + similarity)
         left, right = [], []
         for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(lines)]):
+            sets: list[_ShingleSets] = []  # made once two lines of the bucket may be alike
+
             def similar(i: int, rest: np.ndarray) -> np.ndarray:
                 # Similar lines differ in few shingles, so in no more bits.
                 bits = np.bitwise_count(maps[start + i] ^ maps[start + rest]).sum(1)
-                near = bits <= unlike * (sizes[start + i] + sizes[start + rest]) + 1e-9
-                own = set(hashes[start + i].tolist()) if near.any() else set()
-                for k in np.flatnonzero(near).tolist():
-                    other = set(hashes[start + rest[k]].tolist())
-                    both = len(own & other)
-                    near[k] = both >= similarity * (len(own) + len(other) - both) - 1e-9
+                near = bits <= unlike * (counts[start + i] + counts[start + rest]) + 1e-9
+                if near.any() and end - start < FEW_LINES:
+                    own = set(hashes[start + i].tolist())
+                    for k in np.flatnonzero(near).tolist():
+                        other = set(hashes[start + rest[k]].tolist())
+                        both = len(own & other)
+                        near[k] = both >= similarity * (len(own) + len(other) - both) - 1e-9
+                elif near.any():
+                    if not sets:
+                        sets.append(_ShingleSets(hashes[start:end]))
+                    near[near] = sets[0].similar(i, rest[near], similarity)
                 return near
             for a, b in spread(end - start, similar):
                 left.append(start + a)
