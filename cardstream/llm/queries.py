@@ -85,6 +85,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex", "entropy")],
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
-                        listed("found").alias("spans"))
+                        listed("found").alias("spans"), count("entropy").alias("n_entropy"))
