@@ -32,10 +32,22 @@ class Scratch:
         return f"{self.root}/{self.tables}"
 
     def store(self, df: DataFrame) -> DataFrame:
-        path = self.path()
+        return self._written(df, self.path())
+
+    def _written(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def numbered(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with a unique number for every row in column ``name``.
+
+        It is written once, so that the numbers stay the same however often
+        it is read.  The table outlives the call, as checkpoints do, since
+        results are joined to it.
+        """
+        return self._written(df.withColumn(name, F.monotonically_increasing_id()),
+                             f"{shared_root(self.spark)}/llm-rows-{uuid.uuid4().hex}")
+
     def result(self, df: DataFrame) -> DataFrame:
         """``df`` computed to a reliable checkpoint, which outlives the tables."""
         shared_root(self.spark)

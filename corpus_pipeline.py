@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.llm import decontaminate, line_dedup, packing, quality, simhash
-from cardstream.llm.frames import Scratch
+from cardstream.llm.frames import Scratch, free_name
 from cardstream.llm.queries import vocabulary
 from cardstream.sources.tables import read_table
 
@@ -29,9 +29,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of every near-duplicate group: the one with the smallest
+    id, null ids last.  Of rows that share this id, one stays."""
+    row, place = free_name(docs, "row_number"), free_name(docs, "place")
+    with Scratch(spark) as scratch:
+        rows = scratch.numbered(docs, row)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
+    first = simhash.near_duplicates(rows.withColumn(place, order), place).filter("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
