@@ -118,16 +118,31 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, separator: int
 
 
 def encoder(tokenizer: str):
-    """A function from text to token ids (a numpy array)."""
+    """A function from text to token ids (a numpy array).
+
+    ``tiktoken`` is the faster library, but its pattern matching gives up with
+    a ValueError on runs of about a million white-space characters; such texts
+    are encoded by ``tokenizers``, which gives the same ids.
+    """
     import json
 
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(tokenizer, encoding="utf-8") as file:
         special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=byte_level_pieces(tokenizer),
                                  special_tokens=special)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    slower: list[Tokenizer] = []  # read once a text needs it
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not slower:
+                slower.append(Tokenizer.from_file(tokenizer))
+            return np.array(slower[0].encode(text, add_special_tokens=False).ids, "u4")
+    return encode
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, separator: int = 0,
