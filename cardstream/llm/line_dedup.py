@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cardstream.llm.bitset import members_maybe
 from cardstream.llm.buckets import links, spread, whole_groups
 from cardstream.llm.components import components
-from cardstream.llm.frames import Scratch, free_name, row_key
+from cardstream.llm.frames import Scratch, free_name
 
 #: Characters of a shingle: long enough that unrelated lines share few.
 SHINGLE = 8
@@ -264,14 +264,17 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     always stay.  Lines at or over ``similarity`` are linked, links join into
     components, and the first line of each component by (id, line) stays,
     wherever in the table the others lie.  Null and empty texts stay as they
-    are; rows that repeat both id and text keep the same lines.  A text may
-    end up empty when all its lines occur earlier.
+    are.  Rows that repeat an id are documents of their own: of rows that
+    repeat the text too, one keeps its lines.  A text may end up empty when all
+    its lines occur earlier.
     """
+    row, new = free_name(docs, "row_number"), free_name(docs, "removed_lines")
     with Scratch(docs.sparkSession) as scratch:
-        tree = similar_lines(docs.select(F.col(f"`{text_col}`").alias("text")), similarity, scratch)
+        rows = scratch.numbered(docs, row)
+        tree = similar_lines(rows.select(F.col(f"`{text_col}`").alias("text")), similarity, scratch)
         id_type = docs.schema[id_col].dataType.simpleString()
         seen = scratch.store(
-            docs.select(F.col(f"`{id_col}`").alias("doc_id"), row_key(f"`{id_col}`", f"`{text_col}`").alias("doc"),
+            rows.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(row).alias("doc"),
                         F.col(f"`{text_col}`").alias("text"))
             .mapInArrow(_occurrences, f"doc_id {id_type}, doc long, line int, node long"))
         place = F.struct("doc_id", "doc", "line")
@@ -283,8 +286,6 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         extra = seen.join(lines.select("node", "root").join(repeated, "root"), "node") \
             .filter(~F.col("kept").eqNullSafe(place))
         gone = scratch.result(extra.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("gone")))
-    key, new = free_name(docs, "doc_key"), free_name(docs, "removed_lines")
-    joined = docs.withColumn(key, row_key(f"`{id_col}`", f"`{text_col}`")) \
-        .join(gone.withColumnsRenamed({"doc": key, "gone": new}), key, "left")
+    joined = rows.join(gone.withColumnsRenamed({"doc": row, "gone": new}), row, "left")
     return joined.select(*[_without(F.col(f"`{c}`"), F.col(new)).alias(c) if c == text_col else F.col(f"`{c}`")
                            for c in docs.columns], new)
