@@ -152,12 +152,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, separator: int =
     Columns of :func:`pieces` and ``sequence_id``, ``offset``: pieces of one
     sequence lie gapless from offset 0, and every token of every document lies
     in exactly one piece.  Sequence ids are unique but not dense.  Pieces are
-    dealt to groups of about :data:`GROUP_PIECES` by hash, each packed by one
-    task, so no task sees more than its group.  Rows that repeat an id are
+    dealt to groups of about :data:`GROUP_PIECES` by a hash of their row number,
+    each packed by one task, so no task sees more than its group, also where
+    many rows are equal.  Rows that repeat an id are
     documents of their own; an empty table gives no sequences.
     """
     with Scratch(docs.sparkSession) as scratch:
-        cut = scratch.store(pieces(docs, tokenizer, capacity, separator, id_col, text_col, keep_ids))
+        cut = scratch.store(pieces(docs, tokenizer, capacity, separator, id_col, text_col, keep_ids)
+                            .withColumn("packed_by", F.monotonically_increasing_id()))
         groups = max(1, round(cut.count() / GROUP_PIECES))
 
         def fill(key: tuple, group: pa.Table) -> pa.Table:
@@ -165,7 +167,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, separator: int =
             return group.drop_columns("packed_by") \
                 .append_column("sequence_id", pa.array((key[0].as_py() << 32) + numbers)) \
                 .append_column("offset", pa.array(offsets))
-        dealt = cut.withColumn("packed_by", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.schema)
+        dealt = cut.withColumn("packed_by", F.pmod(F.xxhash64("packed_by"), F.lit(groups)))
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in cut.drop("packed_by").schema)
         return scratch.result(dealt.groupBy("packed_by").applyInArrow(
             fill, f"{schema}, sequence_id long, offset long"))
