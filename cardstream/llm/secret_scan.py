@@ -7,6 +7,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -30,11 +31,24 @@ WINDOW = 20
 
 #: Bits per character that a 20-character window must reach, by the smallest
 #: class holding the candidate.  Random windows average about 3.4 bits in
-#: hexadecimal and 4.0 in the larger classes.  Digits or letters alone are
-#: numbers or words and never count.
-LIMITS = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.2),
-          (re.compile(r"[A-Za-z]+"), math.inf), (re.compile(r"[A-Za-z0-9]+"), 3.8),
-          (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85))
+#: hexadecimal, 3.7 in letters of one case and 4.0 in the largest classes.
+#: Digits alone are numbers and never count.  Words and names reach the entropy
+#: of random letters, so classes of mostly letters have a second limit: how many
+#: of a window's 19 pairs may be in :data:`WORD_PAIRS`.
+LIMITS = ((re.compile(r"[0-9]+"), math.inf, None), (re.compile(r"[0-9a-fA-F]+"), 3.2, None),
+          (re.compile(r"[a-z]+|[A-Z]+"), 3.3, 8), (re.compile(r"[A-Za-z]+"), 3.5, 8),
+          (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.5, 8), (re.compile(r"[A-Za-z0-9]+"), 3.8, None),
+          (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85, None))
+
+#: The 150 most frequent letter pairs of words in prose and program names.
+#: Words have most of their pairs here, random letters under a quarter.
+WORD_PAIRS = frozenset((
+    "ab ac ad ae ai al am an ap ar as at au be bl ca ce ch ci co ct da de di do ds dt ea ec ed ee ei el "
+    "em en eo ep er es et eu ex fi fo ga ge ha he hh hi hn ho hs ht ia ic id ie ig il im in io is it ke "
+    "la le li ll lo ly ma me mi mo mp na nb nc nd ne ng nh ni nl nn no nr ns nt oc od of oi ol om on op "
+    "or os ot ou pa pe pl po pr pt qu ra re ri rn ro rr rs rt sa sc se sh si so sp ss st su ta te th ti "
+    "to tr ts tt ty ue ul un ur us ut ux va ve vi wh xe yp "
+).split())
 
 #: Well-formed strings that look random but are not secret.
 ALLOWED = (
@@ -51,7 +65,7 @@ _PLOGP = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
     """Stretches of candidate strings whose sliding windows are all at or over
-    the limit of the string's character class.
+    the limits of the string's character class.
 
     The window's entropy is log2(w) - sum(c log2 c) / w over its character
     counts c; moving it by one changes two counts, so each step is constant
@@ -59,9 +73,13 @@ def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
     """
     for match in CANDIDATE.finditer(text):
         s = match.group()
-        limit = next(bits for kind, bits in LIMITS if kind.fullmatch(s))
-        if limit == math.inf or any(p.fullmatch(s) for p in ALLOWED):
+        limit, most_pairs = next(limits for kind, *limits in LIMITS if kind.fullmatch(s))
+        if limit == math.inf or most_pairs is None and any(p.fullmatch(s) for p in ALLOWED):
             continue
+        pairs = None  # how many word pairs begin before each place
+        if most_pairs is not None:
+            low = s.lower()
+            pairs = list(accumulate((low[i:i + 2] in WORD_PAIRS for i in range(len(s) - 1)), initial=0))
         most = (math.log2(WINDOW) - limit) * WINDOW
         counts = Counter(s[:WINDOW])
         total = sum(_PLOGP[c] for c in counts.values())
@@ -73,7 +91,7 @@ def entropy_spans(text: str) -> Iterator[tuple[int, int]]:
                 counts[old] -= 1
                 total += _PLOGP[counts[new] + 1] - _PLOGP[counts[new]]
                 counts[new] += 1
-            if total <= most + 1e-9:
+            if total <= most + 1e-9 and (pairs is None or pairs[at + WINDOW - 1] - pairs[at] <= most_pairs):
                 if at > end:
                     if begin >= 0:
                         yield match.start() + begin, match.start() + end
