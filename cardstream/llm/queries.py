@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.llm import (
-    decontaminate, html_text, line_dedup, packing, piece_counts, quality, repeats, secret_scan, simhash, warc)
+    decontaminate, html_text, lexical, line_dedup, minhash, packing, piece_counts, quality, repeats, secret_scan, simhash,
+    warc)
 from cardstream.llm.frames import Scratch
 from cardstream.sources.tables import read_table
 
@@ -88,3 +89,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
                         F.sha2(listed(F.filter("found", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
                         listed("found").alias("spans"), count("entropy").alias("n_entropy"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those whose word shingles agree to 85%."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical.top_documents(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
