@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from pyspark.sql import types as T
 from cardstream.llm.bitset import members_maybe
 from cardstream.llm.buckets import links, spread, whole_groups
 from cardstream.llm.components import components
-from cardstream.llm.frames import Scratch, free_name
+from cardstream.llm.frames import Scratch, free_name, row_slices
 
 #: Characters of a shingle: long enough that unrelated lines share few.
 SHINGLE = 8
@@ -36,8 +35,11 @@ LINES_AT_ONCE = 500
 #: Lines of a bucket from which on numbering its shingles pays off.
 FEW_LINES = 6
 
-#: Characters that a task hashes at once.
-CHARS_AT_ONCE = 1 << 17
+#: Documents whose lines a task holds at once, and characters that it hashes at once.
+ROWS_AT_ONCE, CHARS_AT_ONCE = 256, 1 << 17
+
+#: Distinct lines that a task remembers as handed on.
+LINES_SENT = 1 << 16
 
 
 def normal(line: str) -> str:
@@ -97,25 +99,33 @@ def bands(lines: list[str]) -> np.ndarray:
     return key
 
 
-def _distinct_lines(texts: pa.Array) -> Iterator[list[str]]:
-    """The distinct normalized lines of a batch, in lists of bounded size."""
-    held, chars = [], 0
-    for line in {normal(x) for text in texts.to_pylist() if text for x in text.split("\n")} - {""}:
-        held.append(line)
-        chars += len(line)
-        if chars > CHARS_AT_ONCE:
-            yield held
-            held, chars = [], 0
-    if held:
-        yield held
+def _new_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Normalized lines with their hashes, in lists of bounded size, without
+    those that the task had lately."""
+    sent: set[int] = set()
+    for batch in (part for b in batches for part in row_slices(b, ROWS_AT_ONCE)):
+        held, node, chars = [], [], 0
+        for line in {normal(x) for text in batch.column(0).to_pylist() if text for x in text.split("\n")} - {""}:
+            if (own := line_hash(line)) in sent:
+                continue
+            held.append(line)
+            node.append(own)
+            chars += len(line)
+            if chars > CHARS_AT_ONCE:
+                yield held, np.array(node, "i8")
+                sent.update(node)
+                held, node, chars = [], [], 0
+        if held:
+            yield held, np.array(node, "i8")
+            sent.update(node)
+        if len(sent) > LINES_SENT:
+            sent.clear()
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lines in _distinct_lines(batch.column(0)):
-            node = np.array([line_hash(x) for x in lines], "i8")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bands(lines).view("i8").ravel()), pa.array(np.repeat(node, BANDS))], ["bucket", "node"])
+    for lines, node in _new_lines(batches):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(bands(lines).view("i8").ravel()), pa.array(np.repeat(node, BANDS))], ["bucket", "node"])
 
 
 def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,19 +229,17 @@ def similar_lines(texts: DataFrame, similarity: float, scratch: Scratch) -> Data
     wanted = members_maybe(shared, "node")
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for held in _distinct_lines(batch.column(0)):
-                node = np.array([line_hash(x) for x in held], "i8")
-                keep = np.flatnonzero(wanted(node))
-                yield pa.RecordBatch.from_arrays([pa.array(node[keep]), pa.array([held[i] for i in keep], pa.string())],
-                                                 ["node", "line"])
+        for held, node in _new_lines(batches):
+            keep = np.flatnonzero(wanted(node))
+            yield pa.RecordBatch.from_arrays([pa.array(node[keep]), pa.array([held[i] for i in keep], pa.string())],
+                                             ["node", "line"])
     text = texts.mapInArrow(lines, "node long, line string").dropDuplicates(["node"])
     return components(links(shared.join(text, "node"), shared.groupBy("bucket").agg(F.count("*").alias("rows")),
                             _similar_lines(similarity), scratch), scratch)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for b in batches for part in row_slices(b, ROWS_AT_ONCE)):
         row, line, node = [], [], []
         for i, text in enumerate(batch.column("text").to_pylist()):
             for n, x in enumerate(text.split("\n") if text else ()):
@@ -245,14 +253,18 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "doc", "line", "node"])
 
 
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    def rest(text: str | None, gone: np.ndarray | None) -> str | None:
+@F.arrow_udf(T.StringType())
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    def rest(text: str | None, gone: list[int] | None) -> str | None:
         if text is None or gone is None:
             return text
-        out = set(gone.tolist())
+        out = set(gone)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in out)
-    return pd.Series([rest(t, g) for t, g in zip(texts, removed)], dtype=object)
+    parts = []
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        pairs = zip(texts.slice(at, ROWS_AT_ONCE).to_pylist(), removed.slice(at, ROWS_AT_ONCE).to_pylist())
+        parts.append(pa.array([rest(*pair) for pair in pairs], texts.type))
+    return pa.concat_arrays(parts) if parts else texts
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
