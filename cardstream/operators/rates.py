@@ -229,3 +229,46 @@ def attach_rate(df: DataFrame, timeline: DataFrame, at: Column | str,
     if not keep_match:
         drop += ["rate_fetch_id", "rate_is_default"]
     return out.drop(*drop)
+
+
+def _day(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
+
+
+def attach_last_quote(df: DataFrame, timeline: DataFrame, at: str) -> DataFrame:
+    """As-of join without a time limit: ``quote_fetch_id``, ``quoted_at`` and
+    ``quoted_rate`` of the last rate really quoted at or before ``at``, however
+    old, or of the first one if none is that early.
+
+    Default rates are no quotes.  Of quotes of one instant the largest fetch id
+    counts.  All three are null where ``at`` is, or when nothing was quoted.
+
+    Every quote holds until the next one.  Its interval is cut at midnight, so
+    rows meet it by their day, also over gaps of many days, and rows before the
+    first or after the last quoted day count as that day's.
+    """
+    quote = F.struct(F.col("fetch_id").alias("quote_fetch_id"), F.col("valid_from").alias("quoted_at"),
+                     F.col("usd_transfer").alias("quoted_rate"))
+    quotes = (timeline.where(~F.col("is_default")).groupBy("valid_from")
+              .agg(F.max_by(quote, "fetch_id").alias("_quote")).withColumn("_day", _day(F.col("valid_from"))))
+    first, last = quotes.select(F.min("_day"), F.max("_day")).first()
+    if first is None:
+        return df.withColumns({"quote_fetch_id": F.lit(None).cast("long"), "quoted_at": F.lit(None).cast("timestamp"),
+                               "quoted_rate": F.lit(None).cast("double")})
+    later = F.lead("valid_from").over(Window.partitionBy("_day").orderBy("valid_from"))
+    own = quotes.select("_day", F.col("valid_from").alias("_from"), later.alias("_to"), "_quote")
+    # One row per day with quotes: the last one holds until the next such day's first.
+    days = quotes.groupBy("_day").agg(F.min("valid_from").alias("_first"), F.max_by("_quote", "valid_from").alias("_quote"),
+                                      F.min_by("_quote", "valid_from").alias("_opening"))
+    order, none = Window.orderBy("_day"), F.lit(None).cast("timestamp")
+    until = F.lead("_day").over(order)
+    carried = (days.withColumn("_until", until).withColumn("_next", F.lead("_first").over(order)).where("_until is not null")
+               .withColumn("_day", F.explode(F.sequence(F.col("_day") + 1, F.col("_until"))))
+               .select("_day", none.alias("_from"), F.when(F.col("_day") == F.col("_until"), F.col("_next")).alias("_to"), "_quote"))
+    opening = days.where(F.col("_day") == first).select("_day", none.alias("_from"), F.col("_first").alias("_to"),
+                                                        F.col("_opening").alias("_quote"))
+    spans = own.unionByName(carried).unionByName(opening).withColumnRenamed("_day", "_quote_day")
+    day = F.greatest(F.lit(first), F.least(F.lit(last), _day(F.col(at))))
+    cond = ((F.when(F.col(at).isNotNull(), day) == F.col("_quote_day"))
+            & (F.col("_from").isNull() | (F.col("_from") <= F.col(at))) & (F.col("_to").isNull() | (F.col(at) < F.col("_to"))))
+    return df.join(spans, cond, "left").select(*df.columns, "_quote.*")

@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-TABLES = ["txn_messages", "card_txn_rows", "rate_xml_fetches", "rate_html_pages"]
+TABLES = ["txn_messages", "card_txn_rows", "landed_files", "landed_messages", "rate_xml_fetches", "rate_html_pages"]
 
 
 def run(data_dir: str, sql: str):
