@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardstream.plans import inputs
 from cardstream.schemas import ENRICHED_SCHEMA
 from cardstream.session import new_run_dir, use_utc
+from cardstream.sources.consolidated import consolidate, read_consolidated
 from cardstream.sources.tables import stream_table, table_path
 from cardstream.streaming import behaviour, consumer, keyed, monitors, producer, refresh, sinks
 from cardstream.streaming.sources import landed_topic
@@ -37,6 +38,33 @@ def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_csv(spark, f"{run}/output/transactions", ENRICHED_SCHEMA)
 
 
+def consolidate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the consumer's small transaction files, consolidated
+    into one table by processing date (the date of a message's broker time)."""
+    use_utc(spark)
+    run = new_run_dir(spark, "consolidate_transactions")
+    rows = consumer.enriched_stream(topic_table(spark, data_dir), inputs.rate_timeline(spark, data_dir),
+                                    clock=F.col("kafka_timestamp"))
+    consumer.start_transactions(rows, f"{run}/output", f"{run}/checkpoint", available_now=True).awaitTermination()
+    consolidate_folder(spark, f"{run}/output/transactions", f"{run}/table")
+    return control_totals(read_consolidated(spark, f"{run}/table", ENRICHED_SCHEMA))
+
+
+def consolidate_folder(spark: SparkSession, transactions: str, table: str) -> int:
+    """Take what the consumer has appended to its folder since the last call."""
+    read = lambda files: sinks.read_csv(spark, files, ENRICHED_SCHEMA).select(*ENRICHED_SCHEMA.names)
+    return consolidate(spark, read(transactions).inputFiles(), read, table, "processing_date")
+
+
+def control_totals(transactions: DataFrame) -> DataFrame:
+    """Per processing date: rows, users, frauds, amounts and first and last time."""
+    return transactions.groupBy("processing_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("User").alias("n_users"),
+        F.count_if(F.col("is_fraud") == "Yes").alias("n_fraud"), F.sum("Amount_USD").alias("total_amount_usd"),
+        F.sum("Amount_VND").alias("total_amount_vnd"), F.min("processed_at").alias("first_processed_at"),
+        F.max("processed_at").alias("last_processed_at"))
+
+
 def user_minute_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics job: per user and one-minute window of processing time
     (the broker time of each message), as a complete-output table."""

@@ -99,6 +99,27 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def write_once(df, path: str) -> None:
+    """Write ``df`` as the parquet folder ``path``, whole or not at all.
+
+    An attempt gets a folder of its own, which takes its final name once it is
+    complete.  If ``path`` exists, an earlier attempt got that far and nothing is
+    written: a step that is repeated after a crash leaves one copy, and readers
+    never see half of one.  Folders of attempts start with an underscore, which
+    Spark's readers skip.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        return
+    parent, _, name = path.rpartition("/")
+    attempt = f"{parent}/_attempt-{name}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = jvm_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(jvm_path(attempt), jvm_path(path)):
+        raise OSError(f"can't rename {attempt} to {path}")
+
+
 def stored_table(spark: SparkSession, base: str, build) -> str:
     """Path of a derived table kept under ``base``, building it when absent.
 

@@ -30,9 +30,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def stream_folder(spark: SparkSession, path: str, schema,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of parquet files as a stream, in file-arrival order."""
-    reader = spark.readStream.schema(schema)
+                  max_files_per_trigger: int | None = None, nested: bool = False) -> DataFrame:
+    """Read a folder of parquet files as a stream, in file-arrival order; with
+    ``nested`` also those of the folders in it."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", nested)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -37,13 +37,15 @@ STATS_TRIGGER = "1 minute"
 
 def enriched_stream(envelopes: DataFrame, timeline: DataFrame,
                     keep: tuple[str, ...] = (), rate_at: str = "kafka_timestamp",
-                    clock: Column | None = None) -> DataFrame:
+                    clock: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode, enrich and filter a stream (or batch) of envelopes.
 
     The rate is the one in force at the broker time, which stands for the
-    processing time; ``processed_at`` is the micro-batch clock.
+    processing time; ``processed_at`` is the micro-batch clock unless ``clock``
+    gives another time.  ``carry`` names further columns of the envelope that
+    ``keep`` may hold.
     """
-    return enrich(decode_messages(envelopes), timeline, rate_at=rate_at, clock=clock,
+    return enrich(decode_messages(envelopes, carry), timeline, rate_at=rate_at, clock=clock,
                   keep=keep)
 
 
@@ -110,33 +112,37 @@ def add_statistics(spark: SparkSession, enriched: DataFrame, batch_id: int, tabl
 
 def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, output: str,
                  checkpoint: str, stats_table: str | None = None, monitor: bool = True,
-                 available_now: bool = False, stats_time: str = "processed_at") -> list[StreamingQuery]:
+                 available_now: bool = False, stats_time: str = "processed_at", clock: Column | None = None,
+                 labels: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> list[StreamingQuery]:
     """Start the three queries over one topic and run them until one stops.
 
     ``rates`` is asked for the timeline of every micro-batch.  Each sink
     writes under the batch's id, so a retried batch replaces its own output.
     Without ``stats_table`` the statistics are kept beside the checkpoint and
     printed.  Of the statistics tables, the last two of a run are kept.
+    ``clock`` stands for the processing time, if given, and the columns
+    ``labels`` come before the 24 columns of the transactions (``carry`` names
+    those that are columns of the envelope).
 
     When a query stops normally the others are stopped too; when one fails,
     the others are stopped and the failure is raised.  With
     ``available_now`` every query reads what is available and the function
     waits for all of them.
     """
-    keep = ("kafka_timestamp",) if stats_time == "kafka_timestamp" else ()
+    keep = (*labels, *(["kafka_timestamp"] if stats_time == "kafka_timestamp" else []))
     table = stats_table or f"{checkpoint}/{STATS_QUERY}_table"
     made: list[str] = []
 
     def enriched(batch: DataFrame) -> DataFrame:
-        return enriched_stream(batch, rates(batch), keep=keep)
+        return enriched_stream(batch, rates(batch), keep=keep, clock=clock, carry=carry)
 
     def write_rows(batch: DataFrame, batch_id: int) -> None:
-        (enriched(batch).select(*ENRICHED_NAMES).write.mode("overwrite").options(**sinks.CSV_OPTIONS)
+        (enriched(batch).select(*labels, *ENRICHED_NAMES).write.mode("overwrite").options(**sinks.CSV_OPTIONS)
          .csv(f"{output}/transactions/batch_id={batch_id}"))
 
     def show_rows(batch: DataFrame, batch_id: int) -> None:
         print(f"Transactions, batch {batch_id}")
-        enriched(batch).select(*ENRICHED_NAMES).show(truncate=False)
+        enriched(batch).select(*labels, *ENRICHED_NAMES).show(truncate=False)
 
     def write_statistics(batch: DataFrame, batch_id: int) -> None:
         add_statistics(spark, enriched(batch), batch_id, table, stats_time)

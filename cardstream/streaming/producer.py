@@ -26,14 +26,19 @@ def kafka_sink_options(broker: str, topic: str = TOPIC) -> dict[str, str]:
             "kafka.retries": "3"}
 
 
-def landed_csv_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed CSV files as a stream of all-string rows; the header is
-    checked against the schema.  ``src_file`` is the file path; each
-    micro-batch numbers the lines from their place in the file's blocks
-    (see :func:`number_landed_lines`)."""
-    rows = (spark.readStream.schema(CSV_SCHEMA).option("header", "true")
-            .option("enforceSchema", "false").option("escape", '"').csv(folder))
+def landed_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed CSV files, also in folders below ``folder``, as a stream of
+    all-string rows in the order of their arrival; the header is checked
+    against the schema.  ``src_file`` is the file path and ``landed_at`` when it
+    was written; each micro-batch numbers the lines from their place in the
+    file's blocks (see :func:`number_landed_lines`)."""
+    reader = (spark.readStream.schema(CSV_SCHEMA).option("header", "true").option("recursiveFileLookup", "true")
+              .option("enforceSchema", "false").option("escape", '"'))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.csv(folder)
     return rows.select(F.col("_metadata.file_path").alias("src_file"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"),
                        F.col("_metadata.file_block_start").alias("_block"),
                        *[F.coalesce(F.col(f"`{CSV_TO_FIELD[c]}`"), F.lit("")).alias(c)
                          for c in CSV_CELLS])

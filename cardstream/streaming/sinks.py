@@ -53,7 +53,7 @@ def start_csv(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "
     return _trigger(w, trigger, available_now).start()
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
