@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -36,6 +37,9 @@ OTHER = frozenset("nav menu header footer aside sidebar form button select head
                   "discussion respond related share social newsletter subscribe breadcrumb breadcrumbs copyright "
                   "login search pagination".split())
 
+#: Classes that begin so say what a part has, not what it is.
+STATES = frozenset("has no not is with without show hide open closed".split())
+
 PATH_DIMS, WORD_DIMS = 128, 16
 DIMS, HIDDEN_UNITS = PATH_DIMS + WORD_DIMS + 4, 16
 
@@ -43,25 +47,28 @@ DIMS, HIDDEN_UNITS = PATH_DIMS + WORD_DIMS + 4, 16
 SAMPLE_PAGES = 200
 EPOCHS, BATCH = 16, 32
 
+#: Blocks, padding included, that are labelled at once; one longer page is labelled alone.
+BLOCKS_AT_ONCE = 1 << 15
+
 Block = tuple[tuple[str, ...], str, float]
 
 
 class _Blocks(HTMLParser):
-    """Collects (tag path, text, share of linked text) of a page's blocks.
-    Path entries are tag names with the words of their class, id and role."""
+    """Collects (elements, text, share of linked text) of a page's blocks.
+    An element is its names, which are its tag and the words of its class, id
+    and role, and for forms a number that tells them apart."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.found: list[Block] = []
+        self.open: list[tuple[str, tuple[str, ...], int]] = []
+        self.found: list[tuple[list[tuple[str, tuple[str, ...], int]], str, float]] = []
         self.text: list[str] = []
-        self.linked = self.links = self.hidden = 0
+        self.linked = self.links = self.hidden = self.forms = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            names = tuple(n for _, own in self.open for n in own)
-            self.found.append((names, text, min(1.0, self.linked / len(text))))
+            self.found.append((list(self.open), text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -82,7 +89,9 @@ class _Blocks(HTMLParser):
             return
         self.hidden += tag in HIDDEN
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        self.open.append((tag, (tag, *re.findall(r"[a-z]+", named))))
+        words = [own for name in named.split() if (own := re.findall(r"[a-z]+", name)) and own[0] not in STATES]
+        self.forms += tag == "form"
+        self.open.append((tag, (tag, *(w for own in words for w in own)), self.forms if tag == "form" else 0))
 
     def handle_endtag(self, tag):
         if tag in INLINE:
@@ -91,7 +100,7 @@ class _Blocks(HTMLParser):
         self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.hidden -= sum(t in HIDDEN for t, _ in self.open[i:])
+                self.hidden -= sum(t in HIDDEN for t, *_ in self.open[i:])
                 del self.open[i:]
                 break
 
@@ -102,11 +111,26 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str | None) -> list[Block]:
+    """The blocks of a page: names along the tag path, text, share of links.
+
+    Some sites wrap the whole page in a form.  One that holds over half of the
+    text, paragraphs or an article among it, is no form to fill in, and its names
+    don't count.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return parser.found
+    held, prose = Counter(), set()
+    for elements, text, _ in parser.found:
+        own = {form for _, _, form in elements if form}
+        held.update(dict.fromkeys(own, len(text)))
+        if own and any(tag in ("p", "article", "main") for tag, *_ in elements):
+            prose |= own
+    total = sum(len(text) for _, text, _ in parser.found)
+    around = {form for form in prose if 2 * held[form] > total}
+    return [(tuple(name for _, names, form in elements if form not in around for name in names), text, linked)
+            for elements, text, linked in parser.found]
 
 
 def vectors(page: list[Block]) -> np.ndarray:
@@ -217,8 +241,10 @@ class BlockLabeller:
         parsed = [blocks(p) for p in pages]
         out = [""] * len(pages)
         order = sorted((i for i, p in enumerate(parsed) if p), key=lambda i: len(parsed[i]))
-        for at in range(0, len(order), BATCH):
-            own = order[at:at + BATCH]
+        while order:
+            # The longest page comes last, so those before it need no more room than it.
+            own = order[-max(1, min(BATCH, BLOCKS_AT_ONCE // len(parsed[order[-1]]))):]
+            del order[-len(own):]
             _, score = self.scores(*padded([vectors(parsed[i]) for i in own]))
             for column, i in enumerate(own):
                 out[i] = "\n".join(b[1] for b, s in zip(parsed[i], score[:, column]) if s > 0)
@@ -244,7 +270,7 @@ def label(path: tuple[str, ...]) -> int:
 def training_pages(examples: list[str | None], count: int = 800) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Labelled pages: the examples as they are, and arrangements of their
     blocks in layouts that name other parts, such as comments or forms in
-    and around the article.  Texts change places between parts, so that the
+    and around the article, which itself may lie in elements without a name.  Texts change places between parts, so that the
     labeller learns from structure rather than from wording."""
     pages = [b for html in examples if (b := blocks(html))]
     for page in pages:
@@ -256,7 +282,7 @@ def training_pages(examples: list[str | None], count: int = 800) -> Iterator[tup
     for _ in range(count):
         root = ("html", "body", *([("div",), ("div", "wrapper"), ()][random.integers(3)]))
         inner = (*root, *[("article",), ("main",), ("main", "article"), ("div", "content"), ("div", "post"),
-                          ("section", "div", "entry")][random.integers(6)])
+                          ("section", "div", "entry"), ("div",), ("div", "div")][random.integers(8)])
 
         def other(base: tuple[str, ...]) -> list[Block]:
             name = around[random.integers(len(around))]
@@ -264,18 +290,21 @@ def training_pages(examples: list[str | None], count: int = 800) -> Iterator[tup
             tail = [(), ("p",), ("ul", "li"), ("div",), ("h3",)][random.integers(5)]
             return [((*part, *tail), draw(), float(tail == ("ul", "li"))) for _ in range(random.integers(1, 6))]
         page: list[Block] = [(("html", "head", "title"), draw(), 0.0)]
+        article: set[int] = set()
         for _ in range(random.integers(0, 4)):
             page += other(root)
+        article.add(len(page))
         page.append(((*inner, "h1"), draw(), 0.0))
         for _ in range(random.integers(1, 12)):
             tail = [("p",), ("p",), ("p",), ("h2",), ("ul", "li"), ("blockquote", "p"), ("table", "tr", "td"),
                     ("pre",), ()][random.integers(9)]
+            article.add(len(page))
             page.append(((*inner, *tail), draw(), 0.0))
             if random.random() < 0.12:
                 page += other(inner)
         for _ in range(random.integers(0, 4)):
             page += other(inner if random.random() < 0.5 else root)
-        yield vectors(page), np.array([label(path) for path, _, _ in page])
+        yield vectors(page), np.array([i in article for i in range(len(page))], int)
 
 
 def main_text(html: Column | str, pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> Column:
@@ -284,8 +313,8 @@ def main_text(html: Column | str, pages: DataFrame, sample_pages: int = SAMPLE_P
 
     ``pages`` has the column ``html`` by name and gives up to
     ``sample_pages`` pages to train the labeller on; all pages are then read
-    in whole.  A null or empty page, or one without an article, has an empty
-    text.
+    in whole, very long ones one at a time.  A null or empty page, or one without
+    an article, has an empty text.
     """
     column = F.col(html) if isinstance(html, str) else html
     labeller = BlockLabeller()

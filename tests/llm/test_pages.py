@@ -52,3 +52,25 @@ def test_main_text(spark):
     assert got[2] == got[3] == got[4] == "" and got[5].count("Second part.") >= 1
     empty = spark.createDataFrame([], "html string")
     assert empty.select(html_text.main_text("html", empty)).count() == 0
+
+
+def test_articles_are_whole_in_other_layouts():
+    # Made-up pages: wrapped in a form, with a class about comments, without any names, and one that is a form.
+    article = "<h1>Head line</h1><p>One two three. Four.</p><p>More words here.</p><p>And the last ones.</p>"
+    around = '<div class="menu"><a href="/">Home</a></div>{}<div class="footer">(c) someone</div>'
+    layouts = [f'<form id="form1">{around.format(f"<article>{article}</article>")}</form>',
+               around.format(f'<article class="post has-comments">{article}</article>'),
+               around.format(f"<div><div>{article}</div></div>"), around.format(f"<div>{article}</div>")]
+    labeller = html_text.BlockLabeller()
+    labeller.fit(list(html_text.training_pages([PAGE] * 5)))
+    assert labeller.texts(layouts) == ["Head line\nOne two three. Four.\nMore words here.\nAnd the last ones."] * 4
+    assert labeller.texts(["<form><label>Mail</label><button>Send it</button></form>"]) == [""]
+
+
+def test_long_pages_are_labelled_alone(monkeypatch):
+    labeller = html_text.BlockLabeller()
+    labeller.fit(list(html_text.training_pages([PAGE] * 5, 200)))
+    pages = [PAGE * n for n in (1, 30, 2, 9)] + [None]
+    whole = labeller.texts(pages)
+    monkeypatch.setattr(html_text, "BLOCKS_AT_ONCE", 50)
+    assert labeller.texts(pages) == whole
