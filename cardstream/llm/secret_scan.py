@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
@@ -113,9 +114,10 @@ def find_secrets(text: str | None) -> list[Span]:
     if "AKIA" in text:
         found += ((m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20)
     found += ((m.start(), 2, m.end()) for m in HEX.finditer(text))
-    known = list(found)
+    found.sort()
+    starts, furthest = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max, initial=0))
     for start, end in entropy_spans(text):
-        if not any(start < e and s < end for s, _, e in known):
+        if furthest[bisect_left(starts, end)] <= start:  # no match that begins before the end reaches the start
             found.append((start, 3, end))
     return sorted(found)
 
