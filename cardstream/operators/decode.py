@@ -34,28 +34,26 @@ def payload_status(value: Column) -> Column:
     number or string), or ``no_fields`` (an object with none of the fifteen
     transaction keys, matched case-sensitively).
     """
-    items = F.try_parse_json(_items(value))
-    one = (F.schema_of_variant(F.try_variant_get(items, "$[0]", "variant")).isNotNull()
-           & F.try_variant_get(items, "$[1]", "variant").isNull())
+    items = F.from_json(_items(value), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
     keys = F.json_object_keys(value_text(value))
     wanted = F.array(*[F.lit(k) for k in TXN_CELLS])
     return (F.when(value.isNull(), "null_value")
-            .when(~F.coalesce(one, F.lit(False)), "not_json")
+            .when(F.coalesce(F.size(items), F.lit(0)) != 1, "not_json")
             .when(~value_text(value).rlike(_OBJECT_START) | keys.isNull(), "not_object")
             .when(~F.arrays_overlap(keys, wanted), "no_fields"))
 
 
 def is_object(value: Column) -> Column:
     """True when the value is one UTF-8 JSON object (of any keys)."""
-    return F.coalesce(value_text(value).rlike(_OBJECT_START)
-                      & (F.coalesce(payload_status(value), F.lit("no_fields")) == "no_fields"), F.lit(False))
+    return decode_fields(value).isNotNull()
 
 
 def decode_fields(value: Column) -> Column:
-    """The seventeen raw fields as a struct; all fields null unless the value
-    is one JSON object and nothing else.
+    """The seventeen raw fields as a struct; null unless the value is one JSON
+    object and nothing else.
 
-    Keys match exactly and case-sensitively, unknown keys are ignored and
+    Keys match exactly and case-sensitively, the last of a repeated key counts,
+    unknown keys are ignored and
     JSON numbers keep their text (``7`` reads as ``'7'``).  With an
     all-string schema no field can fail conversion, so a malformed text, an
     array or a scalar yields only null fields: one parse per message.

@@ -15,29 +15,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardstream.operators.decode import decode_fields, is_object
+from cardstream.operators.decode import decode_fields
 from cardstream.schemas import TXN_CELLS
 
 IDENTITY_FIELDS = TXN_CELLS + ["record_id"]
 
 
-def identity_columns(value: Column, partition: Column, offset: Column) -> list[Column]:
-    """Columns whose equality (null equal to null) defines a sent message.
-
-    Values that are not JSON objects are each their own identity: they carry
-    their own partition and offset, which no other message shares.
-    """
-    fields = decode_fields(value)
-    obj = is_object(value)
-    cols = [fields.getField(f).alias(f"_id{i}") for i, f in enumerate(IDENTITY_FIELDS)]
-    cols.append(F.when(~obj, partition).alias("_id_p"))
-    cols.append(F.when(~obj, offset).alias("_id_o"))
-    return cols
+def identity_fields(decoded: str) -> list[Column]:
+    """The fields, of a column that :func:`decode_fields` gave, that are equal
+    (null equal to null) in all copies of a sent message."""
+    return [F.col(decoded).getField(f).alias(f"_id{i}") for i, f in enumerate(IDENTITY_FIELDS)]
 
 
 def with_identity(messages: DataFrame) -> DataFrame:
-    return messages.select("*", *identity_columns(F.col("value"), F.col("partition"),
-                                                  F.col("offset")))
+    """``messages`` with the columns of :func:`identity_names`.
+
+    Each value is decoded once, in a step of its own.  Values that are not JSON
+    objects are each their own identity: they carry their own partition and
+    offset, which no other message shares.
+    """
+    other = F.col("_v").isNull()
+    return (messages.withColumn("_v", decode_fields(F.col("value")))
+            .select(*messages.columns, *identity_fields("_v"), F.when(other, F.col("partition")).alias("_id_p"),
+                    F.when(other, F.col("offset")).alias("_id_o")))
 
 
 def identity_names() -> list[str]:

@@ -17,28 +17,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.operators.decode import decode_messages, is_object
-from cardstream.operators.dedupe import identity_columns
+from cardstream.operators.decode import decode_fields, decode_messages
+from cardstream.operators.dedupe import identity_fields
 from cardstream.operators.enrich import enrich
 from cardstream.session import path_exists
 
 DEDUPE_RETENTION = dt.timedelta(hours=24)
 
 
-def identity_hash(value: Column, partition: Column, offset: Column) -> Column:
-    fields = F.struct(*identity_columns(value, partition, offset))
-    return F.when(is_object(value), F.sha2(F.to_json(fields), 256)).otherwise(
-        F.concat(F.lit("raw:"), partition.cast("string"), F.lit(":"), offset.cast("string")))
+def with_identity_hash(messages: DataFrame) -> DataFrame:
+    """``messages`` with their identity as ``_ident``; each value is decoded once."""
+    raw = F.concat(F.lit("raw:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
+    sent = F.sha2(F.to_json(F.struct(*identity_fields("_v"))), 256)
+    return messages.withColumn("_v", decode_fields(F.col("value"))).select(
+        *messages.columns, F.when(F.col("_v").isNotNull(), sent).otherwise(raw).alias("_ident"))
 
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
     """Within one batch, the first delivery of each identity (by timestamp,
     partition, offset), with ``_ident`` and the time of the last, ``_last``."""
-    b = batch.withColumn("_ident", identity_hash(F.col("value"), F.col("partition"),
-                                                 F.col("offset")))
+    b = with_identity_hash(batch)
     first = F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("_f")
     return b.groupBy("_ident").agg(first, F.max("timestamp").alias("_last")).select(
         "_ident", "_last", "_f.timestamp", "_f.partition", "_f.offset", "_f.key", "_f.value")

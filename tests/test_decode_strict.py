@@ -11,7 +11,8 @@ PAYLOADS = [
     (b'{"User":"1"}{"User":"2"}', "not_json", None), (b"{'User':'1'}", "not_json", None),
     (b'{"User":"\xff"}', "not_json", None), (b'{"User":"1"', "not_json", None), (b"", "not_json", None),
     (b"[]", "not_object", None), (b'[{"User":"1"}]', "not_object", None), (b"7", "not_object", None),
-    (None, "null_value", None),
+    (None, "null_value", None), (b'{"User":"1","User":"2"}', None, "2"), (b'{"a":1,"a":2}', "no_fields", None),
+    (b"null", "not_object", None), (b'"{x"', "not_object", None), (b'{"User":"1"},', "not_json", None),
 ]
 
 

@@ -43,10 +43,9 @@ def test_stream_dedupe_keeps_first_deliveries_and_drops_copies_within_a_day(spar
     stream = streams.stream_dedupe_messages(spark, odd)
     first = messages.dedupe_replayed_messages(spark, odd)
     assert first.join(stream, ["partition", "offset"], "left_anti").isEmpty()
-    ident = keyed.identity_hash(F.col("value"), F.col("partition"), F.col("offset"))
-    w = Window.partitionBy("ident").orderBy("timestamp", "partition", "offset")
+    w = Window.partitionBy("_ident").orderBy("timestamp", "partition", "offset")
     gap = F.unix_micros("timestamp") - F.lag(F.unix_micros("timestamp")).over(w)
-    near = stream.withColumn("ident", ident).withColumn("gap", gap).where(F.col("gap") <= 24 * 3600 * 1_000_000)
+    near = keyed.with_identity_hash(stream).withColumn("gap", gap).where(F.col("gap") <= 24 * 3600 * 1_000_000)
     assert near.isEmpty()
 
 
