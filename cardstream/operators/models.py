@@ -40,6 +40,8 @@ def features(rows: DataFrame) -> DataFrame:
                                              (amount, "_amt_before", "count"),
                                              (c("_t"), "_prev_t", "max")],
                              strictly_before="_t")
+    # Rows without a user are of many people, so they have no history.
+    h = h.withColumns({x: F.when(c("User").isNotNull(), c(x)) for x in ("_n_before", "_sum_before", "_amt_before", "_prev_t")})
     df = h.withColumns({
         "amount": F.coalesce(amount, F.lit(0.0)),
         "log_amount": F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))),
@@ -106,7 +108,7 @@ def score(model: PipelineModel, feats: DataFrame) -> DataFrame:
 
 def auc(scored: DataFrame) -> float:
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="fraud_score",
-                                       metricName="areaUnderROC")
+                                       metricName="areaUnderROC", numBins=0)
     return ev.evaluate(scored)
 
 
@@ -125,13 +127,18 @@ def standardise(df: DataFrame, cols: list[str], out: list[str]) -> DataFrame:
     return df.select("*", *cols_out)
 
 
+def distance(cols: list[str], centre: list[float]) -> F.Column:
+    """Squared Euclidean distance to a centre."""
+    return sum((c(x) - F.lit(v)) * (c(x) - F.lit(v)) for x, v in zip(cols, centre))
+
+
 def nearest(cols: list[str], centres: list[list[float]]) -> F.Column:
     """Index of the nearest centre (squared Euclidean distance); ties go to
     the lower index."""
     best = None
     best_d = None
     for i, centre in enumerate(centres):
-        d = sum((c(x) - F.lit(v)) * (c(x) - F.lit(v)) for x, v in zip(cols, centre))
+        d = distance(cols, centre)
         if best is None:
             best, best_d = F.lit(i), d
         else:
@@ -142,7 +149,9 @@ def nearest(cols: list[str], centres: list[list[float]]) -> F.Column:
 
 def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[float]]) -> DataFrame:
     """Reassign points to their nearest centre and move centres to the mean
-    of their members until no assignment changes.
+    of their members until no assignment changes.  A centre that lost all its
+    points moves to the point farthest from its own, so every segment has some
+    while there are that many different points.
 
     Each round is one distributed pass; only the k centres (k small rows)
     come back to the driver.  Points are checkpointed every few rounds to
@@ -154,6 +163,12 @@ def lloyd_fixed_point(points: DataFrame, cols: list[str], centres: list[list[flo
         means = cur.groupBy("segment").agg(*[F.avg(x).alias(x) for x in cols]).collect()
         found = {r["segment"]: [r[x] for x in cols] for r in means}
         centres = [found.get(i, centres[i]) for i in range(k)]
+        if empty := [i for i in range(k) if i not in found]:
+            held = [centres[i] for i in found]
+            apart = F.least(*[distance(cols, x) for x in held], F.lit(math.inf))
+            far = cur.select(*cols, apart.alias("_apart")).distinct().where("_apart > 0").orderBy(c("_apart").desc(), *cols)
+            for i, point in zip(empty, far.limit(len(empty)).collect()):
+                centres[i] = [point[x] for x in cols]
         nxt = cur.withColumn("_new", nearest(cols, centres))
         nxt = nxt.checkpoint(eager=True)
         changed = nxt.where(c("_new") != c("segment")).limit(1).count()

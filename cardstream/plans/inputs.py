@@ -65,19 +65,21 @@ def snapshot_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, name: str, build) -> str:
     """Path of a table derived from the rate tables, built once per version."""
-    tag = _fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
+    tag = fingerprint(spark, [table_path(data_dir, "rate_xml_fetches"),
                                table_path(data_dir, "rate_html_pages")])
     return stored_table(spark, f"{shared_root(spark)}/{name}/{tag}", build)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A tag that changes whenever any of the input files changes."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for path in paths:
         p = jvm.org.apache.hadoop.fs.Path(path)
-        for st in p.getFileSystem(conf).listStatus(p):
+        files = p.getFileSystem(conf).listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
             parts.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
     parts.append(f"rules:{rates.RULES_VERSION}")
     return hashlib.sha1("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:20]

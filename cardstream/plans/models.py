@@ -15,6 +15,7 @@ from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.session import materialize, new_run_dir, path_exists, shared_root
 from cardstream.plans import inputs
+from cardstream.sources.tables import table_path
 
 c = F.col
 SEGMENTS = 5
@@ -22,9 +23,10 @@ SEGMENTS = 5
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the fraud model trained on ``data_dir`` is kept."""
-    # The features are part of the key: a model saved for other inputs is
-    # never loaded.
-    key = "|".join([data_dir.rstrip("/"), *models.NUMERIC, *models.CATEGORICAL])
+    # The features and the files are part of the key: a model saved for other
+    # inputs is never loaded.
+    tables = [table_path(data_dir, t) for t in ("txn_messages", "rate_xml_fetches", "rate_html_pages")]
+    key = "|".join([inputs.fingerprint(spark, tables), *models.NUMERIC, *models.CATEGORICAL])
     tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{shared_root(spark)}/models/fraud/{tag}"
 

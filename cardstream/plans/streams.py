@@ -22,8 +22,9 @@ from cardstream.streaming.sources import landed_topic
 #: Files of the captured topic that one micro-batch reads at most.
 FILES_PER_BATCH = 64
 
-#: Micro-batches of a replay in time order, and the files of each.
-REPLAY_BATCHES, SLICE_FILES = 6, 8
+#: A replay in time order: messages of a file, files of a micro-batch, and the
+#: fewest micro-batches.
+SLICE_ROWS, SLICE_FILES, LEAST_BATCHES = 1_000_000, 8, 6
 
 
 def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def consumer_three_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
                                   table_path(data_dir, "rate_html_pages"))
     consumer.run_consumer(spark, topic_table(spark, data_dir), rates, f"{run}/output", f"{run}/checkpoint",
                           stats_table=f"{run}/stats", available_now=True, stats_time="kafka_timestamp")
-    return sinks.final_complete(spark, f"{run}/stats").drop("amount_count")
+    return consumer.read_statistics(spark, f"{run}/stats")
 
 
 def _drain(spark: SparkSession, job: str, build, mode: str, key: list[str] | None = None,
@@ -170,7 +171,7 @@ def upsert_enriched_transactions(spark: SparkSession, data_dir: str) -> DataFram
     replays and reruns never add a second row for one sent transaction."""
     use_utc(spark)
     run = new_run_dir(spark, "upsert_enriched_transactions")
-    keyed.start_upsert(topic_table(spark, data_dir), f"{run}/table", f"{run}/checkpoint",
+    keyed.start_upsert(replayed_topic(spark, data_dir, f"{run}/topic"), f"{run}/table", f"{run}/checkpoint",
                        inputs.rate_timeline(spark, data_dir), available_now=True).awaitTermination()
     return keyed.read_upserted(spark, f"{run}/table")
 
@@ -223,19 +224,22 @@ def topic_table(spark: SparkSession, data_dir: str, files_per_batch: int = FILES
     return stream_table(spark, data_dir, "txn_messages", files_per_batch)
 
 
-def replayed_topic(spark: SparkSession, data_dir: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replayed_topic(spark: SparkSession, data_dir: str, folder: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The captured topic as a stream in message-time order.
 
-    Files of a capture are in no order of time, so the topic is first laid
-    out under ``folder`` as ``batches`` slices of time of about equal size,
-    one after the other, and each slice is one micro-batch.
+    Files of a capture are in no order of time, so the topic is first sorted by
+    time into files of about ``slice_rows`` messages under ``folder``.  Streams
+    read files by their age, so these are dated in order.  Their number grows
+    with the topic, and a micro-batch reads :data:`SLICE_FILES` of them.
     """
     messages = inputs.messages(spark, data_dir)
-    cuts = messages.select(F.unix_micros("timestamp").alias("t")).approxQuantile(
-        "t", [i / batches for i in range(1, batches)], 0.01)
-    at = F.unix_micros("timestamp")
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        later = F.lit(True) if low is None else at > F.lit(int(low))
-        slice_ = messages.where(later if high is None else later & (at <= F.lit(int(high))))
-        slice_.repartition(SLICE_FILES).write.mode("append").parquet(folder)
+    files = max(LEAST_BATCHES * SLICE_FILES, messages.count() // slice_rows)
+    order = ["timestamp", "partition", "offset"]
+    messages.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    written = sorted(fs.globStatus(path(f"{folder}/part-*")), key=lambda status: status.getPath().getName())
+    first = max((status.getModificationTime() for status in written), default=0) - 1000 * len(written)
+    for place, status in enumerate(written):
+        fs.setTimes(status.getPath(), first + 1000 * place, -1)
     return landed_topic(spark, folder, SLICE_FILES)

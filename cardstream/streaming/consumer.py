@@ -15,6 +15,7 @@ their end.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.schemas import ENRICHED_NAMES
-from cardstream.session import remove_folder
+from cardstream.session import path_exists, remove_folder
 from cardstream.streaming import sinks
 from cardstream.streaming.refresh import BatchRates
 
@@ -86,28 +87,57 @@ def start_statistics(stats: DataFrame, checkpoint: str, table: str | None = None
                                STATS_TRIGGER, available_now, name=STATS_QUERY)
 
 
-def add_statistics(spark: SparkSession, enriched: DataFrame, batch_id: int, table: str,
-                   time_col: str = "processed_at") -> None:
-    """Write ``table/batch_id=N``: the statistics that the batch before left,
-    with the rows of this one added.
+STATS_KEY = ["window_start", "window_end", "User"]
+STATS_SUMS = ["transaction_count", "total_amount_vnd", "fraud_count", "amount_count"]
+STATS_SCHEMA = ("window_start timestamp, window_end timestamp, User string, transaction_count long, "
+                "total_amount_vnd double, fraud_count long, amount_count long, day date, batch_id long")
+
+
+def _last_statistics(spark: SparkSession, table: str, before: int | None = None,
+                     days: list[dt.date] | None = None) -> DataFrame:
+    """The rows of each day as the last batch that touched it left them."""
+    rows = spark.read.schema(STATS_SCHEMA).parquet(table)
+    if before is not None:
+        rows = rows.where((F.col("batch_id") < before) & F.col("day").isin(days))
+    last = rows.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["day", "batch_id"]).select(*STATS_KEY, *STATS_SUMS)
 
-    The columns are those of :func:`minute_stats` and ``amount_count``, the
-    number of amounts behind the mean.  A retried batch starts from the same
-    table again, so no row counts twice.
+
+def add_statistics(spark: SparkSession, enriched: DataFrame, batch_id: int, table: str,
+                   time_col: str = "processed_at") -> list[dt.date]:
+    """Add a batch to the statistics per user and minute, and return the days
+    that it touched.
+
+    The table has a folder for each day and, in it, one for each batch that
+    touched the day, with all the day's rows after that batch.  So a batch
+    rewrites its own days only, and a retried batch starts from what the batches
+    before it left, so that no row counts twice.
     """
-    key = ["window_start", "window_end", "User"]
-    sums = ["transaction_count", "total_amount_vnd", "fraud_count", "amount_count"]
     window = F.window(time_col, "1 minute")
     stats = enriched.groupBy(window.start.alias("window_start"), window.end.alias("window_end"), "User").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("Amount_VND").alias("total_amount_vnd"),
         F.count_if(F.col("is_fraud") == "Yes").alias("fraud_count"),
-        F.count("Amount_VND").alias("amount_count"))
-    if batch_id:
-        before = spark.read.parquet(f"{table}/batch_id={batch_id - 1}").select(*key, *sums)
-        stats = before.unionByName(stats).groupBy(*key).agg(*[F.sum(c).alias(c) for c in sums])
+        F.count("Amount_VND").alias("amount_count")).persist()
+    try:
+        days = [row[0] for row in stats.select(F.to_date("window_start")).distinct().collect()]
+        if days and path_exists(spark, table):
+            held = _last_statistics(spark, table, batch_id, days)
+            merged = held.unionByName(stats).groupBy(*STATS_KEY).agg(*[F.sum(c).alias(c) for c in STATS_SUMS])
+        else:
+            merged = stats
+        (merged.withColumns({"day": F.to_date("window_start"), "batch_id": F.lit(batch_id)})
+         .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(table))
+    finally:
+        stats.unpersist()
+    return days
+
+
+def read_statistics(spark: SparkSession, table: str) -> DataFrame:
+    """The statistics after the last batch, with the columns of :func:`minute_stats`."""
     mean = F.try_divide("total_amount_vnd", "amount_count").alias("avg_amount_vnd")
-    sinks.batch_writer(table)(stats.select(*key, *sums[:2], mean, *sums[2:]), batch_id)
+    return _last_statistics(spark, table).select(*STATS_KEY, *STATS_SUMS[:2], mean, "fraud_count")
 
 
 def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, output: str,
@@ -119,7 +149,8 @@ def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, o
     ``rates`` is asked for the timeline of every micro-batch.  Each sink
     writes under the batch's id, so a retried batch replaces its own output.
     Without ``stats_table`` the statistics are kept beside the checkpoint and
-    printed.  Of the statistics tables, the last two of a run are kept.
+    printed (:func:`read_statistics` reads them).  Of each day's statistics, the
+    last two versions of a run are kept.
     ``clock`` stands for the processing time, if given, and the columns
     ``labels`` come before the 24 columns of the transactions (``carry`` names
     those that are columns of the envelope).
@@ -131,7 +162,7 @@ def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, o
     """
     keep = (*labels, *(["kafka_timestamp"] if stats_time == "kafka_timestamp" else []))
     table = stats_table or f"{checkpoint}/{STATS_QUERY}_table"
-    made: list[str] = []
+    made: dict[dt.date, list[str]] = {}
 
     def enriched(batch: DataFrame) -> DataFrame:
         return enriched_stream(batch, rates(batch), keep=keep, clock=clock, carry=carry)
@@ -145,13 +176,14 @@ def run_consumer(spark: SparkSession, envelopes: DataFrame, rates: BatchRates, o
         enriched(batch).select(*labels, *ENRICHED_NAMES).show(truncate=False)
 
     def write_statistics(batch: DataFrame, batch_id: int) -> None:
-        add_statistics(spark, enriched(batch), batch_id, table, stats_time)
-        made.append(f"{table}/batch_id={batch_id}")
-        if len(made) > 2:
-            remove_folder(spark, made.pop(0))
+        for day in add_statistics(spark, enriched(batch), batch_id, table, stats_time):
+            versions = made.setdefault(day, [])
+            versions.append(f"{table}/day={day}/batch_id={batch_id}")
+            if len(versions) > 2:
+                remove_folder(spark, versions.pop(0))
         if stats_table is None:
             print(f"Statistics, batch {batch_id}")
-            spark.read.parquet(made[-1]).show(truncate=False)
+            read_statistics(spark, table).show(truncate=False)
 
     def start(name: str, write, trigger: str) -> StreamingQuery:
         return sinks.start_writer(envelopes, write, f"{checkpoint}/{name}", trigger=trigger,

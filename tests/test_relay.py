@@ -13,7 +13,7 @@ from cardstream.schemas import ENRICHED_SCHEMA, TXN_CELLS
 from cardstream.session import new_run_dir
 from cardstream.sources.consolidated import read_consolidated
 from cardstream.sources.tables import read_table
-from cardstream.streaming import consumer, relay, sinks
+from cardstream.streaming import consumer, relay
 
 START = dt.datetime(2024, 3, 1, 12, tzinfo=dt.UTC)
 
@@ -45,7 +45,7 @@ def pass_on(spark):
 
 
 def results(spark, folder):
-    stats = sinks.final_complete(spark, f"{folder}/stats")
+    stats = consumer.read_statistics(spark, f"{folder}/stats")
     return (sorted(map(str, relay.read_transactions(spark, f"{folder}/output").collect())), sorted(map(str, stats.collect())))
 
 
@@ -67,10 +67,11 @@ def test_files_pass_through_once_however_the_run_is_stopped(spark, tmp_path, mon
         step, calls = getattr(module, name), []
 
         def wrapped(*args, **kw):
-            step(*args, **kw)
+            result = step(*args, **kw)
             calls.append(1)
             if len(calls) == times:
                 raise RuntimeError("stopped here")
+            return result
         patch.setattr(module, name, wrapped)
     land(stopped, 0)
     land(stopped, 1)
@@ -86,6 +87,20 @@ def test_files_pass_through_once_however_the_run_is_stopped(spark, tmp_path, mon
     assert results(spark, stopped) == want
 
 
+def test_a_batch_rewrites_only_the_days_it_touches(spark, tmp_path):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "User string, processed_at timestamp, Amount_VND double, is_fraud string")
+    noon = [dt.datetime(2024, 3, day, 12) for day in (1, 2, 3)]
+    table = f"{tmp_path}/stats"
+    consumer.add_statistics(spark, batch(("a", noon[0], 2.0, "No"), ("a", noon[1], None, "Yes")), 0, table)
+    second = batch(("a", noon[1], 4.0, "No"), (None, noon[1], 1.0, "No"), ("b", noon[2], 8.0, "No"))
+    for _ in range(2):  # the second time as after a crash
+        assert sorted(consumer.add_statistics(spark, second, 1, table)) == [noon[1].date(), noon[2].date()]
+    assert sorted(os.listdir(f"{table}/day=2024-03-01")) == ["batch_id=0"]
+    got = {(r.User, r.window_start.day): tuple(r)[3:] for r in consumer.read_statistics(spark, table).collect()}
+    assert got == {("a", 1): (1, 2.0, 2.0, 0), ("a", 2): (2, 4.0, 4.0, 1), (None, 2): (1, 1.0, 1.0, 0), ("b", 3): (1, 8.0, 8.0, 0)}
+
+
 def test_consolidated_table_is_the_same_in_one_run_or_many(spark, small):
     run = new_run_dir(spark, "consolidate_test")
     topic = read_table(spark, small, "txn_messages")
