@@ -15,9 +15,9 @@ from cardstream.session import build_session
 
 
 def _jobs():
-    from cardstream.plans import landing, messages, models, rates, reports, sketches
+    from cardstream.plans import landing, messages, models, rates, reconcile, reports, signals, sketches
     found = {}
-    for module in (messages, rates, reports, landing, sketches, models):
+    for module in (messages, rates, reports, landing, reconcile, signals, sketches, models):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--output", required=True)
     c.add_argument("--checkpoint", required=True)
     c.add_argument("--no-monitor", action="store_true")
+    c.add_argument("--max-messages", type=int, default=5_000_000, help="messages of a micro-batch from the broker")
+    c.add_argument("--max-files", type=int, default=64, help="landed files of a micro-batch")
     pr = sub.add_parser("producer", help="publish landed CSV files as keyed messages")
     pr.add_argument("--landing", required=True, help="folder the CSV files land in")
     pr.add_argument("--broker")
@@ -52,8 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "consumer":
         from cardstream.sources.tables import table_path
         from cardstream.streaming import consumer, refresh, sources
-        envelopes = (sources.kafka_topic(spark, args.broker, args.topic) if args.broker
-                     else sources.landed_topic(spark, args.landing))
+        envelopes = (sources.kafka_topic(spark, args.broker, args.topic, max_offsets_per_trigger=args.max_messages)
+                     if args.broker else sources.landed_topic(spark, args.landing, args.max_files))
         rates = refresh.current_rates(spark, table_path(args.rates, "rate_xml_fetches"),
                                       table_path(args.rates, "rate_html_pages"))
         consumer.run_consumer(spark, envelopes, rates, args.output, args.checkpoint,
