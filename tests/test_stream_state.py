@@ -1,6 +1,7 @@
 """Stateful stream jobs over several micro-batches of made-up card uses."""
 
 import datetime as dt
+import glob
 import time
 
 from cardstream.operators import behaviour as batch_behaviour
@@ -80,3 +81,34 @@ def test_dedupe_counts_the_day_from_the_last_copy(spark):
         batch = spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, timestamp timestamp")
         keyed.dedupe_batch(spark, batch, number, f"{run}/out", f"{run}/state")
     assert [r["offset"] for r in spark.read.parquet(f"{run}/out").collect()] == [0]
+
+
+def _sent(spark, *sends):
+    """Made-up messages: (offset, day of the month, record number), a minute apart."""
+    rows = [(0, at, None, bytearray(b'{"Year":"2024","Month":"3","Day":"%d","record_id":%d}' % (day, record)),
+             BASE + dt.timedelta(minutes=at)) for at, day, record in sends]
+    return spark.createDataFrame(rows, "partition int, offset long, key binary, value binary, timestamp timestamp")
+
+
+def test_a_batch_reads_the_identities_of_its_own_days_only(spark):
+    run = new_run_dir(spark, "day_buckets_test")
+    keyed.dedupe_batch(spark, _sent(spark, (0, 1, 10), (1, 2, 20), (2, 2, 21)), 0, f"{run}/out", f"{run}/state")
+    days = {r["record"]: r["_day"] for r in keyed.with_identity_hash(_sent(spark, (0, 1, 10), (1, 2, 20))).selectExpr(
+        "get_json_object(cast(value as string), '$.record_id') record", "_day").collect()}
+    assert days["10"] != days["20"]
+    # Spoil the bucket of the first day: reading it would fail.
+    spoilt = glob.glob(f"{run.removeprefix('file:')}/state/batch_id=0/_day={days['10']}/*.parquet")
+    for path in spoilt:
+        with open(path, "wb") as f:
+            f.write(b"not parquet")
+    assert spoilt
+    keyed.dedupe_batch(spark, _sent(spark, (3, 2, 20), (4, 2, 22)), 1, f"{run}/out", f"{run}/state")
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{run}/out").collect()) == [0, 1, 2, 4]
+
+
+def test_identities_survive_batches_without_rows(spark):
+    run = new_run_dir(spark, "empty_batch_test")
+    keyed.write_bucketed(spark.createDataFrame([], "_ident string, _day int"), f"{run}/table", 0)
+    assert keyed.read_upserted(spark, f"{run}/table").isEmpty()
+    first = keyed.first_deliveries(_sent(spark, (0, 1, 10)))
+    assert keyed.unseen(first, f"{run}/table", 1).count() == 1
