@@ -9,8 +9,6 @@ cost only: a document is kept when no rule rejects it, in any order.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,13 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Rows that are timed to order the rules.
 SAMPLE_ROWS = 400
 
+#: Times the sample is evaluated, so that most of it runs as compiled code, and
+#: the nanoseconds below which a rule's time is mostly that of reading the clock.
+PASSES, CLOCK = 8, 4096
+
+#: Rules count as equally dear when each takes at most this many times the next cheaper one's time.
+ALIKE = 1.5
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -100,8 +105,9 @@ def judge(docs: DataFrame, text_col: str = "text", rules=default_rules, min_word
     m = {k: F.col(k) for k in MEASURES}
     failed = (m["n_words"] < min_words) | (m["n_repeat_words"] * 100 > m["n_words"] * max_repeat_percent)
     kept = F.when(failed, False)
-    for condition in _ordered(measured, rules(F.col("text"), m), ~failed, sample_rows):
-        kept = kept.when(condition, False)
+    conditions = rules(F.col("text"), m)
+    for name in rule_order(measured, conditions, ~failed, sample_rows):
+        kept = kept.when(conditions[name], False)
     verdict = F.struct(*MEASURES, failed.alias("base_failed"), kept.otherwise(True).alias("kept"))
     # explode() of one struct: a later filter on it runs on finished values
     # and is not pushed down, where it would measure every text again.
@@ -109,18 +115,29 @@ def judge(docs: DataFrame, text_col: str = "text", rules=default_rules, min_word
                            F.explode(F.array(verdict)).alias(free_name(docs, "quality")))
 
 
-def _ordered(measured: DataFrame, rules: dict[str, Column], reached: Column, rows: int) -> list[Column]:
-    """The rules by documents rejected per second on up to ``rows`` rows."""
-    sample = measured.sparkSession.createDataFrame(measured.take(rows), measured.schema).filter(reached)
-
-    def run(condition: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        hits = sample.agg(F.count_if(condition)).first()[0]
-        return hits, time.perf_counter() - began
-    run(F.lit(True))
-    _, overhead = run(F.lit(True))
-    worth = {}
-    for name, condition in rules.items():
-        hits, seconds = run(condition)
-        worth[name] = hits / max(seconds - overhead, 1e-3)
-    return [rules[name] for name in sorted(rules, key=lambda n: (-worth[n], n))]
+def rule_order(measured: DataFrame, rules: dict[str, Column], reached: Column, rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of ``rules`` by documents rejected per second, on those of
+    ``rows`` rows that are ``reached`` by them.
+
+    One job reads the clock between any two rules of each document, so the
+    time of starting jobs does not count.  A rule's cost is its median time.
+    Rules of about the same cost count as equal, so that they keep their order
+    from run to run: by documents rejected, then by name.
+    """
+    needed = measured.drop("row")
+    sample = measured.sparkSession.createDataFrame(needed.take(rows), needed.schema).filter(reached)
+    again = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(PASSES))))
+    clock = lambda: F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
+    steps = [clock().alias("t0")]
+    for i, condition in enumerate(rules.values()):
+        steps += [condition.alias(f"c{i}"), clock().alias(f"t{i + 1}")]
+    found = again.select(*steps).agg(*[x for i in range(len(rules)) for x in (
+        F.count_if(f"c{i}"), F.median(F.col(f"t{i + 1}") - F.col(f"t{i}")))]).first()
+    costs = sorted((max(found[2 * i + 1] or 0, CLOCK), found[2 * i] // PASSES, name) for i, name in enumerate(rules))
+    worth, shared, last = {}, 0, 0
+    for cost, rejected, name in costs:
+        if cost > ALIKE * last:
+            shared = cost
+        last = cost
+        worth[name] = (rejected + 1) / shared
+    return sorted(rules, key=lambda name: (-worth[name], name))
