@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,78 +30,105 @@ def _timed_cards(enriched: DataFrame) -> DataFrame:
                           & F.col("transaction_datetime").isNotNull())
 
 
-SESSION_STATE = "times array<bigint>, amounts array<double>, merchants array<string>"
+#: Cards are dealt out by hash to so many groups.  A group's cards are worked on
+#: together, so that a micro-batch costs by its rows and not by its cards.
+CARD_GROUPS = 128
+
+
+def _card_groups(cards: DataFrame) -> GroupedData:
+    return cards.withColumn("card_group", F.pmod(F.xxhash64("User", "Card"), F.lit(CARD_GROUPS))).groupBy("card_group")
+
+
+def _card_numbers(rows: pd.DataFrame) -> np.ndarray:
+    return rows.groupby(["User", "Card"], sort=False).ngroup().to_numpy(dtype=np.int64)
+
+
+SESSION_STATE = ("users array<string>, cards array<string>, starts array<bigint>, ends array<bigint>, "
+                 "counts array<bigint>, totals array<double>, merchant_of array<bigint>, merchants array<string>")
 SESSION_OUT = ("User string, Card string, session_start timestamp, session_end timestamp, "
                "n_txn bigint, total_usd double, n_merchants bigint")
 
 
-def _sessions_of(t: np.ndarray, gap_us: int) -> np.ndarray:
-    """Session number of each sorted time: a gap of ``gap_us`` or more starts one."""
-    if len(t) == 0:
-        return np.zeros(0, dtype=np.int64)
-    return np.concatenate([[0], np.cumsum(np.diff(t) >= gap_us)])
+def _merge_sessions(parts: pd.DataFrame, merchants: pd.DataFrame,
+                    gap_us: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Join the parts of sessions (single uses, or sessions so far) that lie
+    under ``gap_us`` apart on one card.
+
+    ``merchants`` has a row for each merchant of a part, by the part's place
+    (``of``).  The merged sessions come back with their distinct merchants.
+    """
+    card, start = _card_numbers(parts), parts["start"].to_numpy(dtype=np.int64)
+    order = np.lexsort((start, card))
+    rows, card, start = parts.iloc[order], card[order], start[order]
+    reach = rows["end"].groupby(card).cummax().to_numpy(dtype=np.int64)
+    first = np.ones(len(rows), dtype=bool)
+    first[1:] = (card[1:] != card[:-1]) | (start[1:] - reach[:-1] >= gap_us)
+    number = np.cumsum(first) - 1
+    g = rows.groupby(number)
+    merged = pd.DataFrame({
+        "User": rows["User"].to_numpy()[first], "Card": rows["Card"].to_numpy()[first], "start": start[first],
+        "end": g["end"].max(), "n": g["n"].sum(), "total": g["total"].sum(min_count=1), "new": g["new"].any()})
+    session_of = np.empty(len(rows), dtype=np.int64)
+    session_of[order] = number
+    found = pd.DataFrame({"of": session_of[merchants["of"].to_numpy(dtype=np.int64)],
+                          "merchant": merchants["merchant"].to_numpy()}).drop_duplicates()
+    return merged, found
 
 
 def _session_fn(gap_us: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user, card = key
         if state.hasTimedOut:
             state.remove()
             return
         wm = state.getCurrentWatermarkMs() * 1000
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new[new["t"] >= wm][["t", "amount", "merchant"]]
+        uses = pd.concat(list(batches), ignore_index=True)
+        uses = uses[uses["t"] >= wm].reset_index(drop=True)
+        if uses.empty and not state.exists:
+            return
+        parts = pd.DataFrame({"User": uses["User"], "Card": uses["Card"], "start": uses["t"], "end": uses["t"],
+                              "n": 1, "total": uses["amount"].astype("float64"), "new": True})
+        merchants = pd.DataFrame({"of": uses.index, "merchant": uses["merchant"]}).dropna()
         if state.exists:
-            times, amounts, merchants = state.get
-            old = pd.DataFrame({"t": list(times), "amount": list(amounts),
-                                "merchant": list(merchants)})
-            rows = pd.concat([old, new], ignore_index=True)
-        else:
-            rows = new
-        rows = rows.sort_values("t", kind="stable").reset_index(drop=True)
-        t = rows["t"].to_numpy(dtype=np.int64)
-        sid = _sessions_of(t, gap_us)
-        rows["sid"] = sid
-        if len(new):
-            touched = set(rows.loc[rows["t"].isin(set(new["t"])), "sid"])
-            out = []
-            for s_id, g in rows[rows["sid"].isin(touched)].groupby("sid"):
-                amounts = g["amount"].dropna()
-                out.append((user, card, int(g["t"].iloc[0]), int(g["t"].iloc[-1]), len(g),
-                            float(amounts.sum()) if len(amounts) else None,
-                            int(g["merchant"].dropna().nunique())))
-            if out:
-                o = pd.DataFrame(out, columns=["User", "Card", "s", "e", "n_txn", "total_usd",
-                                               "n_merchants"])
-                yield pd.DataFrame({
-                    "User": o["User"], "Card": o["Card"],
-                    "session_start": pd.to_datetime(o["s"], unit="us", utc=True),
-                    "session_end": pd.to_datetime(o["e"], unit="us", utc=True),
-                    "n_txn": o["n_txn"].astype("int64"), "total_usd": o["total_usd"],
-                    "n_merchants": o["n_merchants"].astype("int64")})
-        expiry = int(t.max() + gap_us) // 1000 + 1 if len(t) else 0
-        if expiry <= state.getCurrentWatermarkMs():
-            state.remove()  # every session is over, and a timeout must lie after the watermark
-        else:
-            ends = rows.groupby("sid")["t"].transform("max").to_numpy()
-            open_rows = rows[ends + gap_us > wm]
-            state.update((open_rows["t"].astype("int64").tolist(),
-                          [None if pd.isna(a) else float(a) for a in open_rows["amount"]],
-                          [None if pd.isna(m) else m for m in open_rows["merchant"]]))
-            state.setTimeoutTimestamp(expiry)
+            users, cards, starts, ends, counts, totals, merchant_of, names = map(list, state.get)
+            held = pd.DataFrame({"User": users, "Card": cards, "start": starts, "end": ends, "n": counts,
+                                 "total": np.array(totals, dtype="float64"), "new": False})
+            seen = pd.DataFrame({"of": np.array(merchant_of, dtype=np.int64) + len(parts), "merchant": names})
+            parts = pd.concat([parts, held], ignore_index=True)
+            merchants = pd.concat([merchants, seen], ignore_index=True)
+        sessions, merchants = _merge_sessions(parts, merchants, gap_us)
+        n_merchants = np.bincount(merchants["of"], minlength=len(sessions))
+        out = sessions[sessions["new"]]
+        yield pd.DataFrame({
+            "User": out["User"], "Card": out["Card"],
+            "session_start": pd.to_datetime(out["start"], unit="us", utc=True),
+            "session_end": pd.to_datetime(out["end"], unit="us", utc=True),
+            "n_txn": out["n"].astype("int64"), "total_usd": out["total"],
+            "n_merchants": n_merchants[sessions["new"]].astype("int64")})
+        still_open = (sessions["end"] + gap_us > wm).to_numpy()
+        if not still_open.any():
+            state.remove()  # a timeout must lie after the watermark
+            return
+        held = sessions[still_open]
+        place = np.cumsum(still_open) - 1
+        merchants = merchants[still_open[merchants["of"]]]
+        state.update((held["User"].tolist(), held["Card"].tolist(), held["start"].tolist(), held["end"].tolist(),
+                      held["n"].tolist(), [None if np.isnan(x) else x for x in held["total"].tolist()],
+                      place[merchants["of"]].tolist(), merchants["merchant"].tolist()))
+        state.setTimeoutTimestamp(int(held["end"].max() + gap_us) // 1000 + 1)
     return fn
 
 
 def session_updates(enriched: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                     delay: str = WATERMARK) -> DataFrame:
-    """Card sessions kept per card in state while the watermark has not
-    passed their end plus the gap; every batch writes the sessions its rows
-    touched (update output).  Rows older than the watermark are dropped."""
+    """Card sessions kept in state while the watermark has not passed their end
+    plus the gap; every batch writes the sessions its rows touched (update
+    output).  Rows older than the watermark are dropped.  The state holds a
+    session's figures and distinct merchants, however many uses it has."""
     t = (_timed_cards(enriched).withWatermark("transaction_datetime", delay)
          .select("User", "Card", "transaction_datetime",
                  F.unix_micros("transaction_datetime").alias("t"),
                  F.col("Amount_USD").alias("amount"), F.col("merchant_name").alias("merchant")))
-    return t.groupBy("User", "Card").applyInPandasWithState(
+    return _card_groups(t).applyInPandasWithState(
         _session_fn(gap_seconds * 1_000_000), SESSION_OUT, SESSION_STATE, "update",
         GroupStateTimeout.EventTimeTimeout)
 

@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import time
 
+import pandas as pd
+
 from cardstream.operators import behaviour as batch_behaviour
 from cardstream.session import new_run_dir
 from cardstream.streaming import behaviour, keyed, sinks
@@ -72,6 +74,45 @@ def test_late_row_after_the_card_expired_ends_without_state(spark):
         assert job is behaviour.velocity_updates or rows.count() == 4
 
 
+class _Group:
+    """The state of one group of cards, kept in memory for a test."""
+
+    hasTimedOut, exists, get = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, at):
+        assert at > 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def _uses(cards, times):
+    """Made-up uses of every card at every one of these minutes."""
+    rows = [("7", str(card), minute * 60_000_000, 1.0, f"m{minute % 3}", 0, card * 1000 + minute)
+            for card in range(cards) for minute in times]
+    return pd.DataFrame(rows, columns=["User", "Card", "t", "amount", "merchant", "partition", "offset"])
+
+
+def test_a_long_session_leaves_a_short_state():
+    group, fn = _Group(), behaviour._session_fn(30 * 60_000_000)
+    for start in range(0, 3000, 1000):
+        out = pd.concat(fn((1,), iter([_uses(2, range(start, start + 1000))]), group))
+        held = max(len(x) for x in group.get)
+        assert held == 6  # two cards with three merchants each
+    assert out["n_txn"].tolist() == [3000, 3000] and out["n_merchants"].tolist() == [3, 3]
+
+
+def test_cards_are_worked_on_together():
+    # One call takes the uses of many cards and keeps them apart.
+    group, fn = _Group(), behaviour._session_fn(30 * 60_000_000)
+    out = pd.concat(fn((1,), iter([_uses(500, [0, 10, 50])]), group))
+    assert len(out) == 1000 and sorted(set(out["n_txn"])) == [1, 2]
+    assert out.groupby("Card")["n_txn"].sum().eq(3).all()
+
+
 def test_dedupe_counts_the_day_from_the_last_copy(spark):
     # Made-up messages: one sent at 0 h and 72 h, and again at 73 h in a later batch.
     run = new_run_dir(spark, "dedupe_state_test")
