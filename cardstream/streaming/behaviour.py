@@ -153,50 +153,47 @@ def final_sessions(updates: DataFrame) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
-VELOCITY_STATE = "times array<bigint>, parts array<int>, offs array<bigint>"
+VELOCITY_STATE = ("users array<string>, cards array<string>, times array<bigint>, parts array<int>, "
+                  "offs array<bigint>")
 VELOCITY_OUT = ("partition int, offset bigint, User string, Card string, "
                 "transaction_datetime timestamp, n_in_window bigint")
 
 
 def _velocity_fn(size: int, window_us: int, keep_us: int):
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user, card = key
-        wm = state.getCurrentWatermarkMs() * 1000
         if state.hasTimedOut:
             state.remove()
             return
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new[new["t"] >= wm]
+        wm = state.getCurrentWatermarkMs() * 1000
+        uses = pd.concat(list(batches), ignore_index=True)
+        uses = uses.loc[uses["t"] >= wm, ["User", "Card", "t", "partition", "offset"]].assign(new=True)
         if state.exists:
-            times, parts, offs = state.get
-            old = pd.DataFrame({"t": list(times), "partition": list(parts), "offset": list(offs)})
-        else:
-            old = pd.DataFrame({"t": [], "partition": [], "offset": []})
-        both = pd.concat([old, new[["t", "partition", "offset"]]], ignore_index=True)
-        both = both.sort_values(["t", "partition", "offset"], kind="stable").reset_index(drop=True)
-        t = both["t"].to_numpy(dtype=np.int64)
-        if len(new):
-            lo, hi = int(new["t"].min()), int(new["t"].max()) + window_us
-            touched = (t >= lo) & (t <= hi)
-            counts = (np.searchsorted(t, t, side="right")
-                      - np.searchsorted(t, t - window_us, side="left"))
-            hit = touched & (counts >= size)
-            if hit.any():
-                out = both[hit]
-                yield pd.DataFrame({
-                    "partition": out["partition"].astype("int32"),
-                    "offset": out["offset"].astype("int64"),
-                    "User": user, "Card": card,
-                    "transaction_datetime": pd.to_datetime(out["t"], unit="us", utc=True),
-                    "n_in_window": counts[hit].astype("int64")})
-        expiry = (int(t.max()) + keep_us + window_us) // 1000 if len(t) else 0
+            held = pd.DataFrame(dict(zip(["User", "Card", "t", "partition", "offset"], map(list, state.get))))
+            uses = pd.concat([held.assign(new=False), uses], ignore_index=True)
+        if uses.empty:
+            return
+        card, t = _card_numbers(uses), uses["t"].to_numpy(dtype=np.int64)
+        order = np.lexsort((t, card))
+        uses, card, t = uses.iloc[order], card[order], t[order]
+        # Card and time as one ascending number, so that a look-back is a range of places.
+        times = np.unique(np.concatenate([t, t - window_us]))
+        at = card * len(times) + np.searchsorted(times, t)
+        first = np.searchsorted(at, card * len(times) + np.searchsorted(times, t - window_us))
+        end = np.searchsorted(at, at, side="right")
+        arrived = np.concatenate([[0], np.cumsum(uses["new"])])
+        hit = (end - first >= size) & (arrived[end] > arrived[first])
+        out = uses[hit]
+        yield pd.DataFrame({
+            "partition": out["partition"].astype("int32"), "offset": out["offset"].astype("int64"),
+            "User": out["User"], "Card": out["Card"],
+            "transaction_datetime": pd.to_datetime(out["t"], unit="us", utc=True),
+            "n_in_window": (end - first)[hit].astype("int64")})
+        expiry = (int(t.max()) + keep_us + window_us) // 1000
         if expiry <= state.getCurrentWatermarkMs():
             state.remove()  # no later row can look back this far
         else:
-            horizon = max(wm, int(t.max()) - keep_us) - window_us
-            keep = both[t >= horizon]
-            state.update((keep["t"].astype("int64").tolist(), keep["partition"].astype(int).tolist(),
-                          keep["offset"].astype("int64").tolist()))
+            keep = uses[t >= max(wm, int(t.max()) // 1000 * 1000 - keep_us) - window_us]
+            state.update(tuple(keep[x].tolist() for x in ["User", "Card", "t", "partition", "offset"]))
             state.setTimeoutTimestamp(expiry)
     return fn
 
@@ -208,13 +205,13 @@ def velocity_updates(enriched: DataFrame, size: int = BURST_SIZE, seconds: int =
     Rows are counted as they arrive and recounted when a later-arriving row
     falls in their look-back, so the last written count of each row is its
     full count over the non-late rows.  Rows older than the watermark are
-    dropped.  State per card keeps only the last hour plus the look-back.
+    dropped.  The state keeps only the last hour plus the look-back.
     """
     t = (_timed_cards(enriched).withWatermark("transaction_datetime", f"{delay_seconds} seconds")
          .select("User", "Card", "partition", "offset", "transaction_datetime",
                  F.unix_micros("transaction_datetime").alias("t")))
     fn = _velocity_fn(size, seconds * 1_000_000, delay_seconds * 1_000_000)
-    return t.groupBy("User", "Card").applyInPandasWithState(
+    return _card_groups(t).applyInPandasWithState(
         fn, VELOCITY_OUT, VELOCITY_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -113,6 +113,14 @@ def test_cards_are_worked_on_together():
     assert out.groupby("Card")["n_txn"].sum().eq(3).all()
 
 
+def test_bursts_of_many_cards_are_counted_together():
+    group, fn = _Group(), behaviour._velocity_fn(5, 600_000_000, 3_600_000_000)
+    assert pd.concat(fn((1,), iter([_uses(300, [0, 1, 2, 3])]), group)).empty
+    out = pd.concat(fn((1,), iter([_uses(300, [10, 11])]), group))
+    # Minute 10 sees all five uses since minute 0, minute 11 those since minute 1.
+    assert len(out) == 600 and set(out["n_in_window"]) == {5} and out["Card"].nunique() == 300
+
+
 def test_dedupe_counts_the_day_from_the_last_copy(spark):
     # Made-up messages: one sent at 0 h and 72 h, and again at 73 h in a later batch.
     run = new_run_dir(spark, "dedupe_state_test")
