@@ -8,6 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: A distinct count's sketch has at most 2 ** SKETCH_SIZE bytes, and an error of about 1%.
+SKETCH_SIZE = 14
+
 # Counters kept per partition by the heavy-hitter summary.  The undercount
 # of any key is at most N / (COUNTERS + 1) over the whole input.
 COUNTERS = 1000
@@ -54,6 +57,16 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, k: int = COUNTER
     return merged.where(F.col("key").isNotNull() & (F.col("est_count") >= threshold))
 
 
+def distinct_sketch(text: Column) -> Column:
+    """Aggregate: a HyperLogLog sketch of the distinct non-null texts.
+
+    A sketch of few texts takes a few bytes for each, so this suits many small
+    groups, where ``approx_count_distinct`` reserves the full size for each group.
+    """
+    # Sketches skip empty texts, so every text gets a first character.
+    return F.hll_sketch_agg(F.concat(F.lit("="), text), SKETCH_SIZE)
+
+
 def seeded_fraction(keys: list[Column], fraction: float, seed: int) -> Column:
     """True for about ``fraction`` of rows, decided by a hash of the row's
     keys and the seed: the same seed always picks the same rows, whatever

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstream.operators.sketches import heavy_hitters, seeded_fraction
+from cardstream.operators.sketches import distinct_sketch, heavy_hitters, seeded_fraction
 from cardstream.plans import inputs
 from cardstream.session import materialize
 
@@ -17,11 +17,11 @@ SAMPLE_SEED = 42
 
 
 def approx_distinct_merchants_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct merchants per user from a HyperLogLog++ sketch (about 1%
-    relative error, a few kilobytes of state per user)."""
+    """Distinct merchants per user from a HyperLogLog sketch (about 1%
+    relative error; its size grows with the user's merchants, up to 16 KB)."""
     e = inputs.enriched(spark, data_dir).where(c("User").isNotNull())
     return e.groupBy("User").agg(
-        F.approx_count_distinct("merchant_name", DISTINCT_RSD).alias("est_merchants"),
+        F.hll_sketch_estimate(distinct_sketch(c("merchant_name"))).alias("est_merchants"),
         F.count(F.lit(1)).alias("n_txn"))
 
 

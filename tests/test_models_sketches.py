@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cardstream.operators.sketches import distinct_sketch
 from cardstream.plans import inputs, models, sketches
 
 
@@ -53,6 +54,14 @@ def test_distinct_estimates_within_bounds(spark, sf001, enriched_rows):
     assert all(abs(got[u] - len(exact[u])) <= max(2, 0.25 * len(exact[u])) for u in exact)
 
 
+def test_sketches_of_few_texts_are_small_and_count_empty_ones(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 as k", "case id div 1000 when 0 then '' when 1 then 'a' end as text")
+    sketch = distinct_sketch(F.col("text"))
+    got = rows.groupBy("k").agg(F.hll_sketch_estimate(sketch).alias("n"), F.length(sketch).alias("size"))
+    assert got.where("n = 2 and size < 100").count() == 1000
+    assert rows.where("text is null").agg(F.hll_sketch_estimate(sketch)).first()[0] == 0
+
+
 def test_quantiles_within_rank_error(spark, sf001, enriched_rows):
     by_mcc = {}
     for r in enriched_rows:
