@@ -225,12 +225,19 @@ def topic_table(spark: SparkSession, data_dir: str, files_per_batch: int = FILES
 
 
 def replayed_topic(spark: SparkSession, data_dir: str, folder: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """The captured topic as a stream in message-time order.
+    """The captured topic as a stream in message-time order: laid out under
+    ``folder``, of which a micro-batch reads :data:`SLICE_FILES` files."""
+    lay_out_by_time(spark, data_dir, folder, slice_rows)
+    return landed_topic(spark, folder, SLICE_FILES)
+
 
-    Files of a capture are in no order of time, so the topic is first sorted by
-    time into files of about ``slice_rows`` messages under ``folder``.  Streams
-    read files by their age, so these are dated in order.  Their number grows
-    with the topic, and a micro-batch reads :data:`SLICE_FILES` of them.
+def lay_out_by_time(spark: SparkSession, data_dir: str, folder: str, slice_rows: int = SLICE_ROWS) -> list[str]:
+    """Sort the captured topic by message time into files under ``folder``, and
+    return their paths in that order.
+
+    Files of a capture are in no order of time.  Streams read files by their
+    age, so the new ones are dated in order.  Each has about ``slice_rows``
+    messages, so their number grows with the topic.
     """
     messages = inputs.messages(spark, data_dir)
     files = max(LEAST_BATCHES * SLICE_FILES, messages.count() // slice_rows)
@@ -242,4 +249,4 @@ def replayed_topic(spark: SparkSession, data_dir: str, folder: str, slice_rows:
     first = max((status.getModificationTime() for status in written), default=0) - 1000 * len(written)
     for place, status in enumerate(written):
         fs.setTimes(status.getPath(), first + 1000 * place, -1)
-    return landed_topic(spark, folder, SLICE_FILES)
+    return [str(status.getPath()) for status in written]
