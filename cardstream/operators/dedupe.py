@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardstream.operators.decode import decode_fields
-from cardstream.schemas import TXN_CELLS
+from cardstream.schemas import TXN_CELLS, decoded_name
 
 IDENTITY_FIELDS = TXN_CELLS + ["record_id"]
 
@@ -44,11 +44,12 @@ def identity_names() -> list[str]:
     return [f"_id{i}" for i in range(len(IDENTITY_FIELDS))] + ["_id_p", "_id_o"]
 
 
-def copy_groups(messages: DataFrame, extra_aggs: list[Column] | None = None) -> DataFrame:
+def copy_groups(messages: DataFrame, extra_aggs: list[Column] | None = None,
+                envelope: tuple[str, ...] = ("key", "value")) -> DataFrame:
     """One row per identity: the first delivery (smallest timestamp,
-    partition, offset) as struct ``first`` with its envelope, and the group
-    size ``n_copies``."""
-    first = F.min(F.struct("timestamp", "partition", "offset", "key", "value")).alias("first")
+    partition, offset) as struct ``first`` with its ``envelope`` columns, and
+    the group size ``n_copies``."""
+    first = F.min(F.struct("timestamp", "partition", "offset", *envelope)).alias("first")
     return (with_identity(messages).groupBy(*identity_names())
             .agg(first, F.count(F.lit(1)).alias("n_copies"), *(extra_aggs or [])))
 
@@ -61,6 +62,17 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
                     "first.timestamp", "n_copies")
 
 
+def dedupe_decoded(messages: DataFrame) -> DataFrame:
+    """The first delivery of each sent transaction with its decoded fields.
+
+    The fields are those of the identity, so values are not shuffled beside it;
+    the key and the ingest stamp, which copies don't share, are left out.
+    """
+    fields = [F.col(f"_id{i}").alias(decoded_name(f)) for i, f in enumerate(IDENTITY_FIELDS)]
+    return copy_groups(messages, envelope=()).select(
+        "first.partition", "first.offset", *fields, F.col("first.timestamp").alias("kafka_timestamp"))
+
+
 def duplicate_report(messages: DataFrame) -> DataFrame:
     """Groups of two or more copies: who, how many, and how far apart."""
     g = copy_groups(messages, [

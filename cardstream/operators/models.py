@@ -25,14 +25,31 @@ CATEGORICAL = ["use_chip", "MCC", "merchant_state"]
 NUMERIC = ["log_amount", "is_refund", "no_amount", "is_night", "is_online", "is_foreign",
            "no_zip", "log_vs_mean", "is_first", "log_gap_hours"]
 
+#: Columns of enriched transactions that the features are made of.
+INPUTS = ["partition", "offset", "User", "transaction_datetime", "transaction_hour", "Amount_USD",
+          "merchant_city", "Zip", *CATEGORICAL]
+
+#: A user's history is carried over blocks of thirty days.  Most users have few
+#: rows a day, so shorter blocks would need a total for nearly every row.
+HISTORY_BLOCK_US = 30 * 24 * ordered.HOUR_US
+
 US_STATE_CODE = r"^[A-Z]{2}$"
 
 
 def features(rows: DataFrame) -> DataFrame:
-    """Model inputs for labelled or unlabelled enriched rows."""
+    """Model inputs for labelled or unlabelled enriched rows, with their
+    partition, offset and time, and their label if they have one."""
     amount = c("Amount_USD")
+    kept = ["partition", "offset", "transaction_datetime", *(["label"] if "label" in rows.columns else [])]
+    # What a row's own fields say comes first, so that fewer columns are shuffled for the history.
+    own = {
+        "is_night": c("transaction_hour") < 6,
+        "is_online": c("merchant_city") == "ONLINE",
+        "no_zip": F.coalesce(c("Zip"), F.lit("")) == "",
+    }
+    rows = rows.select(*kept, "User", "Amount_USD", *CATEGORICAL, *[v.alias(k) for k, v in own.items()])
     key, order = ["User"], ["transaction_datetime", "partition", "offset"]
-    h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime")).withColumn(
+    h = rows.withColumn(ordered.BLOCK, ordered.time_block("transaction_datetime", HISTORY_BLOCK_US)).withColumn(
         "_t", F.unix_micros("transaction_datetime"))
     # History is the user's rows at strictly earlier times only.
     h = ordered.running_many(h, key, order, [(F.lit(1), "_n_before", "count"),
@@ -47,11 +64,9 @@ def features(rows: DataFrame) -> DataFrame:
         "log_amount": F.log1p(F.abs(F.coalesce(amount, F.lit(0.0)))),
         "is_refund": (F.coalesce(amount, F.lit(0.0)) < 0).cast("double"),
         "no_amount": amount.isNull().cast("double"),
-        "is_night": (c("transaction_hour") < 6).cast("double"),
-        "is_online": (c("merchant_city") == "ONLINE").cast("double"),
+        **{x: c(x).cast("double") for x in own},
         "is_foreign": (~c("merchant_state").rlike(US_STATE_CODE)
                        & (c("merchant_state") != "")).cast("double"),
-        "no_zip": (F.coalesce(c("Zip"), F.lit("")) == "").cast("double"),
         "prior_txn": F.coalesce(c("_n_before"), F.lit(0)).cast("double"),
         "prior_mean": F.coalesce(F.try_divide(c("_sum_before"), c("_amt_before")), F.lit(0.0)),
         "hours_since_prev": F.coalesce((c("_t") - c("_prev_t")) / 3.6e9, F.lit(-1.0)),
@@ -64,7 +79,7 @@ def features(rows: DataFrame) -> DataFrame:
     })
     df = df.withColumns({x: F.when(c(x).isNull(), "(none)").when(c(x) == "", "(blank)")
                          .otherwise(c(x)) for x in CATEGORICAL})
-    return df.fillna(0.0, subset=NUMERIC)
+    return df.fillna(0.0, subset=NUMERIC).select(*kept, *NUMERIC, *CATEGORICAL)
 
 
 def labelled(rows: DataFrame) -> DataFrame:

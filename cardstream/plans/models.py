@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstream.operators import dedupe, models
-from cardstream.operators.decode import decode_messages
 from cardstream.operators.enrich import enrich
 from cardstream.session import materialize, new_run_dir, path_exists, shared_root
 from cardstream.plans import inputs
@@ -33,9 +32,9 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched first deliveries (replays removed), labelled, with features."""
-    kept = dedupe.dedupe_messages(inputs.messages(spark, data_dir))
-    rows = enrich(decode_messages(kept), inputs.rate_timeline(spark, data_dir))
-    return models.features(materialize(spark, models.labelled(rows)))
+    kept = dedupe.dedupe_decoded(inputs.messages(spark, data_dir))
+    rows = models.labelled(enrich(kept, inputs.rate_timeline(spark, data_dir)))
+    return models.features(materialize(spark, rows.select(*models.INPUTS, "label")))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -70,7 +69,7 @@ def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_path(spark, data_dir)
     model = PipelineModel.load(path) if path_exists(spark, path) else train_fraud_model(spark, data_dir)[0]
     rows = inputs.enriched(spark, data_dir).where(c("transaction_datetime").isNotNull())
-    feats = models.features(materialize(spark, rows))
+    feats = models.features(materialize(spark, rows.select(*models.INPUTS)))
     scores = models.score(model, feats).select("partition", "offset", "fraud_score")
     out = new_run_dir(spark, "fraud_scores")
     scores.write.mode("overwrite").parquet(out)

@@ -3,6 +3,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cardstream.operators import dedupe
+from cardstream.operators import models as features
+from cardstream.operators.decode import decode_messages
 from cardstream.operators.sketches import distinct_sketch
 from cardstream.plans import inputs, models, sketches
 
@@ -18,6 +21,20 @@ def test_fraud_model_held_out_auc(spark, sf001):
     assert r["train"]["n_rows"] > r["test"]["n_rows"] > 0
 
 
+def test_decoded_first_deliveries_equal_decoded_messages(spark, odd):
+    topic = inputs.messages(spark, odd)
+    got = dedupe.dedupe_decoded(topic)
+    want = decode_messages(dedupe.dedupe_messages(topic)).select(got.columns)
+    assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_features_carry_only_what_the_model_needs(spark, small):
+    rows = inputs.enriched(spark, small).where("transaction_datetime is not null")
+    feats = features.features(rows)
+    assert feats.columns == ["partition", "offset", "transaction_datetime", *features.NUMERIC, *features.CATEGORICAL]
+    assert feats.count() == rows.count()
+
+
 def test_scores_are_probabilities_for_every_timed_row(spark, sf001, enriched_rows):
     s = models.fraud_scoring(spark, sf001)
     timed = sum(1 for r in enriched_rows if r["transaction_datetime"] is not None)
