@@ -200,3 +200,8 @@ def test_default_rate_usage_and_event_time_conversion(spark, odd):
     for r in rows:
         if r["Amount_USD"] is not None:
             assert math.isclose(r["vnd_event"], r["Amount_USD"] * r["rate_event"])
+
+
+def test_each_message_is_parsed_once(spark, small, capsys):
+    jobs.enrich_messages_batch(spark, small).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
